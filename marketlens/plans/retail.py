@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import month_text, normalized_label
 from ..operators.ranking import nth_highest_value, rank_within, top_n_ranked
+from ..operators.sketches import approx_distinct, frequent_items
 from ..sources import loaders
 from ..sources.raw import RawTables
 from ..session import new_output_dir
@@ -711,6 +712,30 @@ FROM baskets a JOIN baskets b ON a.customer_id = b.customer_id AND a.day = b.day
 GROUP BY 1, 2 HAVING count(*) >= 5"""
 
 
+# ---------------------------------------------------------------------------
+# Estimates with bounded memory
+
+
+def approx_distinct_buyers_by_month(purchases_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct buying customers per calendar month."""
+    sales = loaders.purchases(purchases_raw).filter(
+        F.col("sold_at").isNotNull() & F.col("customer_id").isNotNull()
+    )
+    est = approx_distinct(
+        sales.withColumn("month", month_text("sold_at")), ["month"], "customer_id", rsd
+    )
+    return est.select("month", F.col("estimate").alias("buyers_estimate"))
+
+
+def heavy_hitter_products(purchases_raw: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Products holding at least ``threshold`` of all sales rows, in one pass.
+
+    Uses per-partition Misra-Gries summaries of bounded size; the share
+    estimate is within 0.0005 of the true share.
+    """
+    return frequent_items(purchases_raw.select("product_id"), "product_id", threshold)
+
+
 # ---------------------------------------------------------------------------
 # Jobs: read the raw tables from a folder and run one question.
 
@@ -837,3 +862,13 @@ def run_frequently_bought_together(
     spark: SparkSession, tables_dir: str, min_baskets: int = 5
 ) -> DataFrame:
     return frequently_bought_together(RawTables(spark, tables_dir).purchases, min_baskets)
+
+
+def run_approx_distinct_buyers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_distinct_buyers_by_month(RawTables(spark, tables_dir).purchases)
+
+
+def run_heavy_hitter_products(
+    spark: SparkSession, tables_dir: str, threshold: float = 0.01
+) -> DataFrame:
+    return heavy_hitter_products(RawTables(spark, tables_dir).purchases, threshold)
