@@ -18,8 +18,8 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # A whole number once the text is trimmed of spaces.
 WHOLE_TEXT = r"^[+-]?[0-9]+$"
 
-# The two wall-clock layouts found in sales records, as regular expressions
-# with groups in (year, month, day, hour, minute, second) order of use.
+# The two wall-clock layouts found in sales records: 'MM/dd/yyyy HH:mm:ss'
+# and 'yyyy-MM-dd HH:mm:ss'. Both put the time at positions 12-19.
 US_CLOCK = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 ISO_CLOCK = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
@@ -56,14 +56,16 @@ def number(c: str | Column) -> Column:
     return decimal_text(c, "double")
 
 
-def _clock(c: Column, pattern: str, order: tuple[int, int, int]) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
+def _clock(c: Column, pattern: str, date_at: tuple[int, int, int]) -> Column:
+    """Once the layout matches, the fields sit at fixed positions."""
 
-    y, m, d = order
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
+
+    y, m, d = date_at
     return F.when(
         c.rlike(pattern),
-        F.try_make_timestamp_ntz(part(y), part(m), part(d), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(y, 4), part(m, 2), part(d, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
 
@@ -75,7 +77,8 @@ def wall_clock(c: str | Column) -> Column:
     such as 02/30 give NULL.
     """
     c = _col(c)
-    return F.coalesce(_clock(c, US_CLOCK, (3, 1, 2)), _clock(c, ISO_CLOCK, (1, 2, 3)))
+    # 1-based start positions of year, month and day in each layout.
+    return F.coalesce(_clock(c, US_CLOCK, (7, 1, 4)), _clock(c, ISO_CLOCK, (1, 6, 9)))
 
 
 def day_text(c: str | Column) -> Column:

@@ -32,18 +32,22 @@ def failed_fields(checks: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(c.isNull(), F.lit(n)) for n, c in checks.items())))
 
 
-def purchases(raw: DataFrame) -> DataFrame:
-    """Sales records typed: day text, wall-clock time, exact amount, quantity."""
-    return raw.select(
-        "transaction_id",
-        "customer_id",
-        "product_id",
-        "txn_time",
+def purchase_columns() -> list[Column]:
+    return [
+        F.col("transaction_id"),
+        F.col("customer_id"),
+        F.col("product_id"),
+        F.col("txn_time"),
         day_text("txn_time").alias("day"),
         wall_clock("txn_time").alias("sold_at"),
         money("total_amount").alias("amount"),
         whole_number("total_quantity").alias("quantity"),
-    )
+    ]
+
+
+def purchases(raw: DataFrame) -> DataFrame:
+    """Sales records typed: day text, wall-clock time, exact amount, quantity."""
+    return raw.select(*purchase_columns())
 
 
 def purchase_checks(typed: DataFrame) -> dict[str, Column]:
@@ -57,9 +61,7 @@ def purchase_checks(typed: DataFrame) -> dict[str, Column]:
 
 def purchases_with_failures(raw: DataFrame) -> DataFrame:
     """Typed sales plus the raw amount and quantity text and the failing fields."""
-    typed = purchases(raw).withColumns(
-        {"total_amount": raw["total_amount"], "total_quantity": raw["total_quantity"]}
-    )
+    typed = raw.select(*purchase_columns(), "total_amount", "total_quantity")
     return typed.withColumn("failed_fields", failed_fields(purchase_checks(typed)))
 
 
