@@ -72,7 +72,11 @@ def purchases_strict(raw: DataFrame) -> DataFrame:
     that does not parse, raises inside the plan, so the job fails on the
     executor that meets the row and nothing is committed.
     """
-    typed = purchases(raw)
+    message = F.concat(
+        F.lit("unparseable sales record: "),
+        F.to_json(F.struct(*(F.col(c) for c in raw.columns))),
+    )
+    typed = raw.select(*purchase_columns(), message.alias("_record"))
     bad = (
         F.col("transaction_id").isNull()
         | F.col("product_id").isNull()
@@ -80,11 +84,9 @@ def purchases_strict(raw: DataFrame) -> DataFrame:
         | F.col("amount").isNull()
         | F.col("quantity").isNull()
     )
-    message = F.concat(
-        F.lit("unparseable sales record: "),
-        F.to_json(F.struct(*(raw[c] for c in raw.columns))),
+    checked = typed.withColumn(
+        "_valid", F.when(bad, F.raise_error(F.col("_record"))).otherwise(F.lit(True))
     )
-    checked = typed.withColumn("_valid", F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
     return checked.filter("_valid").select(*PURCHASE_COLUMNS)
 
 
