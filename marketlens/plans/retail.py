@@ -448,6 +448,74 @@ DUPLICATE_TRANSACTIONS_SQL = """SELECT transaction_id, count(*) AS copies FROM p
 GROUP BY transaction_id HAVING count(*) > 1"""
 
 
+def refunds_by_customer(purchases_raw: DataFrame, refunds_raw: DataFrame) -> DataFrame:
+    """Per buying customer: distinct purchases, how many were refunded, and the amounts.
+
+    Refunds are charged to the customer of the sale they name (a refund
+    record may carry another customer). Each transaction and each refund
+    counts once.
+    """
+    txns = distinct_transactions(purchases_raw).filter(F.col("customer_id").isNotNull())
+    refunds = refunds_per_transaction(refunds_raw)
+    joined = txns.join(refunds, "transaction_id", "left")
+    zero = F.lit(0).cast("decimal(28,2)")
+    per_customer = joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count("refund_count").alias("refunded_purchases"),
+        F.coalesce(F.sum("amount"), zero).alias("spent"),
+        F.coalesce(F.sum("refunded_amount"), zero).alias("refunded"),
+    )
+    return per_customer.select(
+        "customer_id",
+        "purchases",
+        "refunded_purchases",
+        (F.col("refunded_purchases") / F.col("purchases")).alias("refund_rate"),
+        F.col("spent").cast("double").alias("total_amount"),
+        F.col("refunded").cast("double").alias("refunded_amount"),
+    )
+
+
+REFUNDS_BY_CUSTOMER_SQL = f"""WITH {TYPED_PURCHASES}, {TYPED_REFUNDS},
+txns AS (SELECT transaction_id, any_value(customer_id) AS customer_id, any_value(amount) AS amount
+         FROM typed_purchases GROUP BY transaction_id),
+refs AS (SELECT refund_id, any_value(original_transaction_id) AS tid, any_value(refund_amount) AS refund_amount
+         FROM typed_refunds GROUP BY refund_id),
+per_txn AS (SELECT tid, sum(refund_amount) AS refunded, count(*) AS refund_count
+            FROM refs WHERE tid IS NOT NULL GROUP BY tid)
+SELECT t.customer_id, count(*) AS purchases, count(r.tid) AS refunded_purchases,
+       CAST(count(r.tid) AS DOUBLE) / count(*) AS refund_rate,
+       CAST(coalesce(sum(t.amount), 0) AS DOUBLE) AS total_amount,
+       CAST(coalesce(sum(r.refunded), 0) AS DOUBLE) AS refunded_amount
+FROM txns t LEFT JOIN per_txn r ON r.tid = t.transaction_id
+WHERE t.customer_id IS NOT NULL GROUP BY t.customer_id"""
+
+
+def conflicting_shopper_records(shoppers_raw: DataFrame) -> DataFrame:
+    """Customer IDs listed with different details (another surname, name or phone).
+
+    Exact repeated rows are not conflicts; only IDs with two or more
+    distinct records are listed, with how many and how many surnames.
+    """
+    records = shoppers_raw.select(
+        "customer_id", "customer_first_name", "customer_last_name", "phone_number"
+    ).distinct()
+    per_id = records.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("customer_last_name").alias("surnames"),
+        F.min("customer_last_name").alias("first_surname"),
+        F.max("customer_last_name").alias("last_surname"),
+    )
+    return per_id.filter(F.col("records") > 1)
+
+
+CONFLICTING_SHOPPER_RECORDS_SQL = """WITH records AS (
+  SELECT DISTINCT customer_id, customer_first_name, customer_last_name, phone_number FROM shoppers
+)
+SELECT customer_id, count(*) AS records, count(DISTINCT customer_last_name) AS surnames,
+       min(customer_last_name) AS first_surname, max(customer_last_name) AS last_surname
+FROM records GROUP BY customer_id HAVING count(*) > 1"""
+
+
 # ---------------------------------------------------------------------------
 # Calendar reports
 
@@ -812,6 +880,15 @@ def run_refunds_exceeding_sale(spark: SparkSession, tables_dir: str) -> DataFram
     return refunds_exceeding_sale(t.purchases, t.refunds)
 
 
+def run_refunds_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return refunds_by_customer(t.purchases, t.refunds)
+
+
+def run_conflicting_shopper_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conflicting_shopper_records(RawTables(spark, tables_dir).shoppers)
+
+
 def run_duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_transactions(RawTables(spark, tables_dir).purchases)
 

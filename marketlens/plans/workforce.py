@@ -128,6 +128,27 @@ SELECT d.area, d.departments, coalesce(s.employees, 0) AS employees
 FROM depts d LEFT JOIN staff s ON d.area = s.area"""
 
 
+def conflicting_department_areas(departments_raw: DataFrame) -> DataFrame:
+    """Department IDs listed under more than one area key, for correction.
+
+    Areas are compared trimmed and lower-cased, so 'Eastmoor ' and
+    'eastmoor' agree; a NULL area counts as a listing without an area.
+    """
+    areas = departments_raw.select("dept_id", normalized_label("area").alias("area"))
+    per_id = areas.groupBy("dept_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.countDistinct("area").alias("areas"),
+        F.min("area").alias("first_area"),
+        F.max("area").alias("last_area"),
+    )
+    return per_id.filter(F.col("areas") > 1)
+
+
+CONFLICTING_DEPARTMENT_AREAS_SQL = """SELECT dept_id, count(*) AS listings, count(DISTINCT lower(trim(area))) AS areas,
+       min(lower(trim(area))) AS first_area, max(lower(trim(area))) AS last_area
+FROM departments GROUP BY dept_id HAVING count(DISTINCT lower(trim(area))) > 1"""
+
+
 def paid_area_staff(employees_raw: DataFrame, departments_raw: DataFrame) -> DataFrame:
     """Distinct (area, employee, numeric salary) with a salary that parses."""
     return (
@@ -202,6 +223,10 @@ def run_employees_without_department(spark: SparkSession, tables_dir: str) -> Da
     return employees_without_department(t.employees, t.departments)
 
 
+def run_conflicting_department_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conflicting_department_areas(RawTables(spark, tables_dir).departments)
+
+
 def run_headcount_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
     return headcount_by_area(t.employees, t.departments)

@@ -18,13 +18,23 @@ _PACKAGE_FOLDER = "marketlens"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, choosing one only if none is set."""
+    """The session's checkpoint folder, choosing one only if none is set.
+
+    A local session without one gets a fresh temporary folder. A cluster
+    session must name a shared folder: a folder local to the driver would
+    not be seen by executors or by a restarted driver.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     conf = sc.getConf().get("spark.checkpoint.dir")
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by the cluster; "
+                "jobs write their tables and streaming state there"
+            )
         conf = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
     sc.setCheckpointDir(conf)
     return (sc.getCheckpointDir() or conf).rstrip("/")

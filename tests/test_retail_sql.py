@@ -23,6 +23,8 @@ CASES = {
     "refund_rate_by_product": (lambda t: retail.refund_rate_by_product(t.purchases, t.refunds), retail.REFUND_RATE_BY_PRODUCT_SQL),
     "orphan_refunds": (lambda t: retail.orphan_refunds(t.refunds, t.purchases), retail.ORPHAN_REFUNDS_SQL),
     "refunds_exceeding_sale": (lambda t: retail.refunds_exceeding_sale(t.purchases, t.refunds), retail.REFUNDS_EXCEEDING_SALE_SQL),
+    "refunds_by_customer": (lambda t: retail.refunds_by_customer(t.purchases, t.refunds), retail.REFUNDS_BY_CUSTOMER_SQL),
+    "conflicting_shopper_records": (lambda t: retail.conflicting_shopper_records(t.shoppers), retail.CONFLICTING_SHOPPER_RECORDS_SQL),
     "duplicate_transactions": (lambda t: retail.duplicate_transactions(t.purchases), retail.DUPLICATE_TRANSACTIONS_SQL),
     "monthly_sales_by_product_type": (lambda t: retail.monthly_sales_by_product_type(t.purchases, t.products), retail.MONTHLY_SALES_BY_PRODUCT_TYPE_SQL),
     "daily_sales_totals": (lambda t: retail.daily_sales_totals(t.purchases), retail.DAILY_SALES_TOTALS_SQL),
