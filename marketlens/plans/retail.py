@@ -1,8 +1,9 @@
 """Retail questions over sales, products, customers and refunds.
 
 Every function takes raw tables (all-text columns, as the source files
-carry them) and returns one lazy DataFrame; nothing runs until the caller
-acts on it. The ``run_*`` functions read the raw tables from a tables
+carry them) and returns a DataFrame; nothing runs until the caller acts on
+it, except that a job reading an intermediate result several times
+computes it once into the checkpoint folder first. The ``run_*`` functions read the raw tables from a tables
 folder and are the jobs' entry points.
 
 Plans are written in the order a cluster wants them: aggregate the large
@@ -23,8 +24,9 @@ from ..functions.parsing import month_text, normalized_label
 from ..operators.ranking import nth_highest_value, rank_within, top_n_ranked
 from ..operators.sketches import approx_distinct, frequent_items
 from ..sources import loaders
-from ..sources.raw import RawTables
-from ..session import new_output_dir
+from ..functions.parsing import money
+from ..sources.raw import PURCHASE_FIELDS, RawTables
+from ..session import materialize, new_output_dir
 from .sql_text import TYPED_PURCHASES, TYPED_REFUNDS, money_sql
 
 # ---------------------------------------------------------------------------
@@ -311,14 +313,24 @@ def unrefunded_revenue_strict(
 # Transactions counted once, and refunds against them
 
 
-def distinct_transactions(purchases_raw: DataFrame) -> DataFrame:
-    """One typed row per transaction_id (its copies are identical rows)."""
-    return loaders.purchases(purchases_raw.dropDuplicates(["transaction_id"]))
+def distinct_transactions(purchases_raw: DataFrame, fields: tuple[str, ...] = PURCHASE_FIELDS) -> DataFrame:
+    """One typed row per transaction_id, reading only the given raw fields.
+
+    Rows sharing a transaction_id are identical copies, so removing
+    duplicate rows of the needed fields leaves one row per transaction.
+    ``distinct`` on those fields is a hash aggregation that drops copies on
+    each partition before the shuffle.
+    """
+    needed = ("transaction_id",) + tuple(f for f in fields if f != "transaction_id")
+    return loaders.purchases_from(purchases_raw.select(*needed).distinct())
 
 
 def distinct_refunds(refunds_raw: DataFrame) -> DataFrame:
-    """One typed row per refund_id (its copies are identical rows)."""
-    return loaders.refunds(refunds_raw.dropDuplicates(["refund_id"]))
+    """One typed row per refund_id (rows sharing a refund_id are identical copies)."""
+    needed = refunds_raw.select("refund_id", "original_transaction_id", "refund_amount").distinct()
+    return needed.select(
+        "refund_id", "original_transaction_id", money("refund_amount").alias("refund_amount")
+    )
 
 
 def refunds_per_transaction(refunds_raw: DataFrame) -> DataFrame:
@@ -341,7 +353,9 @@ def net_revenue_by_product(purchases_raw: DataFrame, refunds_raw: DataFrame) ->
     product of the transaction it names. Both sides are keyed by
     transaction_id, so the join reuses the deduplication's partitioning.
     """
-    txns = distinct_transactions(purchases_raw).filter(F.col("product_id").isNotNull())
+    txns = distinct_transactions(purchases_raw, ("product_id", "total_amount")).filter(
+        F.col("product_id").isNotNull()
+    )
     refunds = refunds_per_transaction(refunds_raw)
     joined = txns.join(refunds, "transaction_id", "left")
     zero = F.lit(0).cast("decimal(28,2)")
@@ -415,7 +429,7 @@ WHERE r.original_transaction_id IS NULL
 
 def refunds_exceeding_sale(purchases_raw: DataFrame, refunds_raw: DataFrame) -> DataFrame:
     """Sales whose distinct refunds add up to more than the amount sold."""
-    txns = distinct_transactions(purchases_raw).filter(F.col("amount").isNotNull())
+    txns = distinct_transactions(purchases_raw, ("total_amount",)).filter(F.col("amount").isNotNull())
     refunds = refunds_per_transaction(refunds_raw)
     joined = txns.join(refunds, "transaction_id", "inner")
     return joined.filter(F.col("refunded_amount") > F.col("amount")).select(
@@ -455,7 +469,9 @@ def refunds_by_customer(purchases_raw: DataFrame, refunds_raw: DataFrame) -> Dat
     record may carry another customer). Each transaction and each refund
     counts once.
     """
-    txns = distinct_transactions(purchases_raw).filter(F.col("customer_id").isNotNull())
+    txns = distinct_transactions(purchases_raw, ("customer_id", "total_amount")).filter(
+        F.col("customer_id").isNotNull()
+    )
     refunds = refunds_per_transaction(refunds_raw)
     joined = txns.join(refunds, "transaction_id", "left")
     zero = F.lit(0).cast("decimal(28,2)")
@@ -575,7 +591,9 @@ FROM typed_purchases WHERE sold_at IS NOT NULL GROUP BY 1"""
 
 def customer_totals(purchases_raw: DataFrame) -> DataFrame:
     """Per non-NULL customer: distinct transactions and their exact amount."""
-    txns = distinct_transactions(purchases_raw).filter(F.col("customer_id").isNotNull())
+    txns = distinct_transactions(
+        purchases_raw, ("customer_id", "product_id", "txn_time", "total_amount")
+    ).filter(F.col("customer_id").isNotNull())
     return txns.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("amount_sum"),
@@ -743,10 +761,11 @@ def frequently_bought_together(
     than max_basket_size are shared accounts and are left out, which also
     bounds the pairs any basket can produce. Products in fewer than
     min_baskets baskets cannot be in a frequent pair and are dropped before
-    pairing.
+    pairing. The basket items are computed once into the checkpoint folder,
+    since sizing, pruning and pairing each read them.
     """
-    sales = loaders.purchases(purchases_raw)
-    items = (
+    sales = loaders.purchases_from(purchases_raw.select("customer_id", "product_id", "txn_time"))
+    items = materialize(
         sales.filter(
             F.col("customer_id").isNotNull() & F.col("day").isNotNull() & F.col("product_id").isNotNull()
         )

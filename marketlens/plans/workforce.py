@@ -78,7 +78,8 @@ FROM area_employees GROUP BY area"""
 
 def salary_summary_by_department(employees_raw: DataFrame) -> DataFrame:
     """Headcount and min / average / max numeric salary per department."""
-    staff = loaders.employees(employees_raw.dropDuplicates(["emp_id"]))
+    # Rows sharing an emp_id are identical copies; distinct keeps one.
+    staff = loaders.employees(employees_raw.select("emp_id", "dept_id", "salary").distinct())
     return staff.groupBy("dept_id").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.count("salary_value").alias("paid"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_FOLDER = "marketlens"
 
@@ -40,6 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or conf).rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the checkpoint folder and reads it from there.
+
+    For inputs a job scans several times (model fitting, a table joined
+    with itself): a reliable checkpoint survives the loss of executors, cuts
+    the lineage, and keeps generated values fixed between scans.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The package's folder inside the session's checkpoint folder."""
     return f"{checkpoint_root(spark)}/{_PACKAGE_FOLDER}"

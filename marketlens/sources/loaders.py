@@ -32,17 +32,28 @@ def failed_fields(checks: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(c.isNull(), F.lit(n)) for n, c in checks.items())))
 
 
+def _purchase_parsers() -> dict[str, tuple[str, Column]]:
+    """Typed sales column -> (raw field it reads, expression)."""
+    return {
+        "transaction_id": ("transaction_id", F.col("transaction_id")),
+        "customer_id": ("customer_id", F.col("customer_id")),
+        "product_id": ("product_id", F.col("product_id")),
+        "txn_time": ("txn_time", F.col("txn_time")),
+        "day": ("txn_time", day_text("txn_time").alias("day")),
+        "sold_at": ("txn_time", wall_clock("txn_time").alias("sold_at")),
+        "amount": ("total_amount", money("total_amount").alias("amount")),
+        "quantity": ("total_quantity", whole_number("total_quantity").alias("quantity")),
+    }
+
+
 def purchase_columns() -> list[Column]:
-    return [
-        F.col("transaction_id"),
-        F.col("customer_id"),
-        F.col("product_id"),
-        F.col("txn_time"),
-        day_text("txn_time").alias("day"),
-        wall_clock("txn_time").alias("sold_at"),
-        money("total_amount").alias("amount"),
-        whole_number("total_quantity").alias("quantity"),
-    ]
+    return [expr for _, expr in _purchase_parsers().values()]
+
+
+def purchases_from(raw: DataFrame) -> DataFrame:
+    """Typed sales columns for whichever raw fields ``raw`` carries."""
+    present = set(raw.columns)
+    return raw.select(*(expr for field, expr in _purchase_parsers().values() if field in present))
 
 
 def purchases(raw: DataFrame) -> DataFrame:
