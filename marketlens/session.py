@@ -69,6 +69,11 @@ def recommended_conf() -> dict[str, str]:
     skewed join partitions; RocksDB keeps streaming state off the JVM heap.
     """
     return {
+        # Start with many shuffle partitions and let adaptive execution
+        # merge them to about the advisory size once real sizes are known.
+        "spark.sql.shuffle.partitions": "8000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+        "spark.sql.files.maxPartitionBytes": "256MB",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
