@@ -20,14 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import month_text, normalized_label
+from ..functions.parsing import dash_key, money, month_text, normalized_label
 from ..operators.ranking import nth_highest_value, rank_within, top_n_ranked
 from ..operators.sketches import approx_distinct, frequent_items
+from ..session import materialize, new_output_dir
 from ..sources import loaders
-from ..functions.parsing import money
 from ..sources.raw import PURCHASE_FIELDS, RawTables
-from ..session import materialize, new_output_dir
-from .sql_text import TYPED_PURCHASES, TYPED_REFUNDS, money_sql
+from .sql_text import TYPED_PURCHASES, TYPED_REFUNDS
 
 # ---------------------------------------------------------------------------
 # Sales per product
@@ -239,7 +238,14 @@ def unsold_products_in_period(
 ) -> DataFrame:
     """Catalogue rows with no sale in the given calendar month ('yyyy-MM')."""
     start, end = month_bounds(month)
-    sales = loaders.purchases(purchases_raw)
+    year, month_number = month.split("-")
+    # A sale of the month has its time text in one of the two layouts, so it
+    # starts with 'MM/' or 'yyyy-MM-'. That text test is implied by the exact
+    # range test below and is pushed into the Parquet scan.
+    maybe = F.col("txn_time").startswith(f"{month_number}/") | F.col("txn_time").startswith(
+        f"{year}-{month_number}-"
+    )
+    sales = loaders.purchases_from(purchases_raw.filter(maybe).select("product_id", "txn_time"))
     sold = sales.filter((F.col("sold_at") >= start) & (F.col("sold_at") < end))
     sold_ids = sold.select("product_id").distinct()
     return products_raw.join(sold_ids, "product_id", "left_anti").select("product_id", "product_name")
@@ -660,7 +666,13 @@ def nth_most_active_customers(
     The n-th distinct count is found among the (few) distinct counts, then
     joined back, so no window ever spans the whole table.
     """
-    sales = loaders.purchases(purchases_raw)
+    # A day that starts with the month and ends with the year belongs to a
+    # time text that starts with the month and contains the year; that
+    # implied text test reaches the Parquet scan, the exact test follows.
+    maybe = purchases_raw.filter(
+        F.col("txn_time").startswith(month) & F.col("txn_time").contains(year)
+    )
+    sales = loaders.purchases_from(maybe.select("customer_id", "txn_time"))
     in_month = sales.filter(in_month_text(F.col("day"), year, month))
     counts = in_month.groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"))
     chosen = counts.join(nth_highest_value(counts, "purchases", n), "purchases", "inner")
@@ -734,8 +746,6 @@ def repeat_purchase_count_by_key(purchases_raw: DataFrame) -> DataFrame:
 
     A NULL part makes the key NULL, and all NULL keys form one group.
     """
-    from ..functions.parsing import dash_key
-
     sales = loaders.purchases(purchases_raw)
     key = dash_key("product_id", "day", "customer_id")
     counts = sales.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("rows"))

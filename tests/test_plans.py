@@ -65,3 +65,11 @@ def test_global_rankings_do_not_gather_the_input(spark):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark):
     plan = physical_plan(workforce.run_top_earners_per_area(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_month_text_tests_reach_the_scan(spark):
+    for df in (
+        retail.run_unsold_products_in_period(spark, tables_dir("sf0.001")),
+        retail.run_nth_most_active_customers(spark, tables_dir("sf0.001")),
+    ):
+        assert "StringStartsWith(txn_time,04" in physical_plan(df)
