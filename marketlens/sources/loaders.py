@@ -81,7 +81,9 @@ def purchases_strict(raw: DataFrame) -> DataFrame:
 
     A NULL transaction_id, product_id or txn_time, or an amount or quantity
     that does not parse, raises inside the plan, so the job fails on the
-    executor that meets the row and nothing is committed.
+    executor that meets the row and nothing is committed. The check is a
+    filter, which the optimizer may move below filters of the input; to
+    check only a filtered subset, materialize the subset first.
     """
     message = F.concat(
         F.lit("unparseable sales record: "),
