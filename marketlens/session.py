@@ -40,15 +40,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or conf).rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the checkpoint folder and reads it from there.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Computes ``df`` once into a table in the checkpoint folder and reads it back.
 
     For inputs a job scans several times (model fitting, a table joined
-    with itself): a reliable checkpoint survives the loss of executors, cuts
-    the lineage, and keeps generated values fixed between scans.
+    with itself): the written table survives the loss of executors, cuts
+    the lineage, and keeps generated values fixed between scans. Writing
+    Parquet computes the plan once (a reliable RDD checkpoint of an
+    unpersisted plan would compute it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_output_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -180,3 +180,24 @@ def test_refund_risk_ranks_held_out_sales(spark):
     neg = [s for s, y in held if y == 0]
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc > 0.8
+
+
+def test_recommendations_for_heavy_buyers_are_exact(spark):
+    # Made-up purchases: one account buys almost everything, others a few items.
+    rows, i = [], 0
+    for c in range(40):
+        owned = range(28) if c == 0 else [(c * 3 + j) % 30 for j in range(4)]
+        for item in owned:
+            i += 1
+            rows.append((f"T{i}", f"C{c}", f"P{item}", "04/01/2013 10:00:00", "$1.00", "1"))
+    recs = modeling.product_recommendations(spark.createDataFrame(rows, SALES_SCHEMA), k=3, candidates=5).collect()
+    heavy = sorted(r.product_id for r in recs if r.customer_id == "C0")
+    # Only two products are left for the heavy account, and both are proposed.
+    assert heavy == ["P28", "P29"]
+    bought = {(r[1], r[2]) for r in rows}
+    assert all((r.customer_id, r.product_id) not in bought for r in recs)
+    per_customer = {}
+    for r in recs:
+        per_customer.setdefault(r.customer_id, []).append(r.rank)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_customer.values())
+    assert all(len(v) == 3 for c, v in per_customer.items() if c != "C0")
