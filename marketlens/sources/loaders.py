@@ -61,7 +61,7 @@ def purchases(raw: DataFrame) -> DataFrame:
     return raw.select(*purchase_columns())
 
 
-def purchase_checks(typed: DataFrame) -> dict[str, Column]:
+def purchase_requirements(typed: DataFrame) -> dict[str, Column]:
     """Raw field name -> parsed value that must not be NULL for a good row."""
     return {
         "txn_time": typed["sold_at"],
@@ -73,7 +73,7 @@ def purchase_checks(typed: DataFrame) -> dict[str, Column]:
 def purchases_with_failures(raw: DataFrame) -> DataFrame:
     """Typed sales plus the raw amount and quantity text and the failing fields."""
     typed = raw.select(*purchase_columns(), "total_amount", "total_quantity")
-    return typed.withColumn("failed_fields", failed_fields(purchase_checks(typed)))
+    return typed.withColumn("failed_fields", failed_fields(purchase_requirements(typed)))
 
 
 def purchases_strict(raw: DataFrame) -> DataFrame:
