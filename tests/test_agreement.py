@@ -117,6 +117,8 @@ def clock_rule(text):
     return None
 
 
+# Random, made-up field text: well-formed amounts and times mixed with
+# deliberately malformed ones (impossible dates, stray signs and letters).
 amount_text = st.one_of(
     st.none(),
     st.text(alphabet="0123456789$., -+Na/", max_size=12),
