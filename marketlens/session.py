@@ -70,6 +70,10 @@ def recommended_conf() -> dict[str, str]:
     Adaptive execution picks broadcast joins from measured sizes (with the
     threshold as the bound), coalesces small shuffle partitions and splits
     skewed join partitions; RocksDB keeps streaming state off the JVM heap.
+    A streaming query fixes its number of state partitions when it first
+    starts (from ``spark.sql.shuffle.partitions`` at that moment), so start
+    streaming jobs with a count sized for their state (a few hundred to a
+    few thousand) rather than the batch value here.
     """
     return {
         # Start with many shuffle partitions and let adaptive execution
