@@ -72,12 +72,13 @@ FROM totals t JOIN products p ON t.product_id = p.product_id
 ORDER BY t.product_id"""
 
 
-def merge_duplicate_products(products_raw: DataFrame) -> DataFrame:
+def merge_duplicate_products(products_raw: DataFrame, keep_type: bool = False) -> DataFrame:
     """One row per product_id, merging IDs listed several times.
 
     A repeated ID's name is its non-NULL names (repeats kept) in code-point
     order joined without separator, and its type takes that same text, as
-    the sales report has always printed it.
+    the sales report has always printed it. With ``keep_type`` the type is
+    instead the smallest non-NULL type of its rows.
     """
     grouped = products_raw.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -87,10 +88,11 @@ def merge_duplicate_products(products_raw: DataFrame) -> DataFrame:
     )
     merged = F.when(F.size("names") > 0, F.array_join("names", ""))
     single = F.col("listings") == 1
+    merged_type = F.col("only_type") if keep_type else merged
     return grouped.select(
         "product_id",
         F.when(single, F.col("only_name")).otherwise(merged).alias("product_name"),
-        F.when(single, F.col("only_type")).otherwise(merged).alias("product_type"),
+        F.when(single, F.col("only_type")).otherwise(merged_type).alias("product_type"),
         "listings",
     )
 
@@ -102,14 +104,17 @@ MERGE_DUPLICATE_PRODUCTS_SQL = """SELECT product_id,
 FROM products GROUP BY product_id"""
 
 
-def sales_report_lines(purchases_raw: DataFrame, products_raw: DataFrame) -> DataFrame:
+def sales_report_lines(
+    purchases_raw: DataFrame, products_raw: DataFrame, keep_type: bool = False
+) -> DataFrame:
     """One labelled text line per sold product, in product_id order.
 
-    Repeated catalogue IDs are merged first. Amounts print with exactly two
-    decimals and no grouping, quantities as plain integers.
+    Repeated catalogue IDs are merged first (see
+    :func:`merge_duplicate_products` for ``keep_type``). Amounts print with
+    exactly two decimals and no grouping, quantities as plain integers.
     """
     totals = product_totals(purchases_raw)
-    merged = merge_duplicate_products(products_raw)
+    merged = merge_duplicate_products(products_raw, keep_type)
     amount = F.coalesce(F.col("amount_sum"), F.lit(0).cast("decimal(28,2)")).cast("decimal(38,2)")
     line = F.concat(
         F.lit("Product id: "), F.col("product_id"),

@@ -153,6 +153,8 @@ def test_repeated_product_id_in_report_and_join(spark, tables):
     lines = [r.line for r in retail.sales_report_lines(tables["purchases"], products).collect()]
     assert lines[0] == "Product id: P1 Product Name: KettleUrn Product Type: KettleUrn Quantity: 5 Total Amt: 100.00"
     assert len(lines) == 3
+    kept = [r.line for r in retail.sales_report_lines(tables["purchases"], products, keep_type=True).collect()]
+    assert kept[0] == "Product id: P1 Product Name: KettleUrn Product Type: Garden Quantity: 5 Total Amt: 100.00"
 
 
 def test_salary_is_compared_as_text_by_default(tables):
