@@ -121,6 +121,14 @@ def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.string())
 
 
+def redact(documents: DataFrame) -> DataFrame:
+    """All documents and columns, with findings replaced in ``text`` and ``n_chars`` adapted, if present."""
+    changed = documents.withColumn("text", redacted("text"))
+    if "n_chars" not in documents.columns:
+        return changed
+    return changed.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined; an empty text for none."""
     return F.array_join(

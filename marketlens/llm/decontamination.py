@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import ALPHANUMERIC, HashFilter, Words, read
+from marketlens.llm.words import ALPHANUMERIC, HashFilter, Words, read, row_key, without
 from marketlens.session import materialize
 
 SPAN, GRAM = 10, 5
@@ -127,8 +127,8 @@ def agreeing(a: Column, b: Column) -> Column:
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which words of each document stand in a passage of the benchmark.
 
-    Returns doc_id, text_key (xxhash64 of the text), n_words, n_hit and
-    item_ids (distinct, as text, sorted), one row per row of ``documents``.
+    Returns doc_id, row_key, n_words, n_hit and item_ids (distinct, as text,
+    sorted), one row per row of ``documents``.
     NULL and empty texts have no words. Rows that repeat an id keep their own
     results; items that repeat an id count once, and items without an id mark
     words but are not listed. Columns other than ids and texts are not read.
@@ -139,34 +139,33 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     short = [r[0] for r in items.select("item.size").where("size > 0").distinct().collect()]  # at most SPAN - 1
     known = HashFilter(items.select("item.hash"), "hash")
-    documents = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    documents = documents.select("doc_id", row_key().alias("row_key"), "text")
     scanned = materialize(marked(documents, short, known), "document_fingerprints")
     pairs = (
-        scanned.select("doc_id", "text_key", F.explode("marks").alias("doc"))
+        scanned.select("row_key", F.explode("marks").alias("doc"))
         .join(items, (F.col("doc.hash") == F.col("item.hash")) & (F.col("doc.size") == F.col("item.size")))
         .withColumn("left", agreeing(F.col("doc.before"), F.col("item.before")))
         .withColumn("right", agreeing(F.col("doc.after"), F.col("item.after")))
     )
     whole = F.col("doc.size") > 0
     spans = pairs.where(whole | (F.col("left") + F.col("right") >= REACH)).select(
-        "doc_id", "text_key", "item_id",
+        "row_key", "item_id",
         F.when(whole, F.col("doc.at")).otherwise(F.col("doc.at") - F.col("left")).alias("first"),
         F.when(whole, F.col("doc.at") + F.col("doc.size") - 1)
         .otherwise(F.col("doc.at") + GRAM - 1 + F.col("right")).alias("last"),
     )
     hits = (
-        spans.groupBy("doc_id", "text_key")
+        spans.groupBy("row_key")
         .agg(
             F.array_sort(F.collect_set("item_id")).alias("item_ids"),
             F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"),
         )
-        .select("doc_id", "text_key", "item_ids", covered("spans").alias("n_hit"))
+        .select("row_key", "item_ids", covered("spans").alias("n_hit"))
     )
     return (
-        scanned.select("doc_id", "text_key", "n_words").alias("d")
-        .join(hits.alias("h"), F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("d.text_key") == F.col("h.text_key")), "left")
+        scanned.select("doc_id", "row_key", "n_words").join(hits, "row_key", "left")
         .select(
-            "d.doc_id", "d.text_key", "n_words",
+            "doc_id", "row_key", "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         )
@@ -186,6 +185,11 @@ def covered(spans: str) -> Column:
     )
 
 
+def decontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without any passage of the benchmark, with all their columns."""
+    return without(documents, contamination(documents, benchmark).where("n_hit > 0"))
+
+
 def run_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Marks the documents that hold passages of the benchmark table."""
     found = contamination(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text handled at once, unless one text is longer.
@@ -20,8 +20,7 @@ CHUNK = 2 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: An unrelated 64-bit value for each byte, and an odd base for their positions.
-_BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: An odd base for the positions of bytes and words.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -60,6 +59,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+#: An unrelated 64-bit value for each byte.
+_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
+
+
 @dataclass
 class Words:
     """Word hashes of a run of texts; text i has words bounds[i] to bounds[i + 1]."""
@@ -112,6 +115,17 @@ def _words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(begins, offsets))
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text, so that repeated ids keep their own results."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """``documents`` but for those whose :func:`row_key` is in the column ``row_key`` of ``gone``."""
+    gone = gone.select(F.col("row_key").alias("_gone_key")).distinct()
+    return documents.join(gone, row_key() == F.col("_gone_key"), "left_anti")
+
+
 class HashFilter:
     """A fixed-size table of bits that knows most values it has not been given.
 
