@@ -20,8 +20,8 @@ WHOLE_TEXT = r"^[+-]?[0-9]+$"
 
 # The two wall-clock layouts found in sales records: 'MM/dd/yyyy HH:mm:ss'
 # and 'yyyy-MM-dd HH:mm:ss'. Both put the time at positions 12-19.
-US_CLOCK = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-ISO_CLOCK = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+US_CLOCK = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+ISO_CLOCK = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 MONEY_TYPE = "decimal(18,2)"
 

@@ -104,10 +104,10 @@ MERGE_DUPLICATE_PRODUCTS_SQL = """SELECT product_id,
 FROM products GROUP BY product_id"""
 
 
-def sales_report_lines(
+def sales_report_rows(
     purchases_raw: DataFrame, products_raw: DataFrame, keep_type: bool = False
 ) -> DataFrame:
-    """One labelled text line per sold product, in product_id order.
+    """product_id and the labelled text line of every sold product.
 
     Repeated catalogue IDs are merged first (see
     :func:`merge_duplicate_products` for ``keep_type``). Amounts print with
@@ -123,12 +123,14 @@ def sales_report_lines(
         F.lit(" Quantity: "), F.coalesce(F.col("quantity_sum"), F.lit(0)).cast("string"),
         F.lit(" Total Amt: "), amount.cast("string"),
     )
-    return (
-        merged.join(totals, "product_id", "inner")
-        .select("product_id", line.alias("line"))
-        .orderBy("product_id")
-        .select("line")
-    )
+    return merged.join(totals, "product_id", "inner").select("product_id", line.alias("line"))
+
+
+def sales_report_lines(
+    purchases_raw: DataFrame, products_raw: DataFrame, keep_type: bool = False
+) -> DataFrame:
+    """The lines of :func:`sales_report_rows` in product_id order."""
+    return sales_report_rows(purchases_raw, products_raw, keep_type).orderBy("product_id").select("line")
 
 
 SALES_BY_PRODUCT_REPORT_SQL = f"""WITH {TYPED_PURCHASES}, totals AS (
@@ -637,7 +639,10 @@ FROM txns WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 def top_customers_by_spend(purchases_raw: DataFrame, n: int = 10) -> DataFrame:
     """The n customers who spent the most, ties broken by customer_id."""
-    totals = customer_totals(purchases_raw)
+    txns = distinct_transactions(purchases_raw, ("customer_id", "total_amount"))
+    totals = txns.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("amount_sum")
+    )
     order = [F.col("amount_sum").desc(), F.col("customer_id").asc()]
     return top_n_ranked(totals, order, n).select(
         "rank", "customer_id", F.col("amount_sum").cast("double").alias("total_amount")
@@ -659,6 +664,19 @@ def in_month_text(day, year: str, month: str):
     return day.startswith(month) & day.endswith(year)
 
 
+def purchase_counts_in_month(purchases_raw: DataFrame, year: str, month: str) -> DataFrame:
+    """Purchases of every customer in one month."""
+    # A day that starts with the month and ends with the year belongs to a
+    # time text that starts with the month and contains the year; that
+    # implied text test reaches the Parquet scan, the exact test follows.
+    maybe = purchases_raw.filter(
+        F.col("txn_time").startswith(month) & F.col("txn_time").contains(year)
+    )
+    sales = loaders.purchases_from(maybe.select("customer_id", "txn_time"))
+    in_month = sales.filter(in_month_text(F.col("day"), year, month))
+    return in_month.groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"))
+
+
 def nth_most_active_customers(
     purchases_raw: DataFrame,
     shoppers_raw: DataFrame,
@@ -671,15 +689,7 @@ def nth_most_active_customers(
     The n-th distinct count is found among the (few) distinct counts, then
     joined back, so no window ever spans the whole table.
     """
-    # A day that starts with the month and ends with the year belongs to a
-    # time text that starts with the month and contains the year; that
-    # implied text test reaches the Parquet scan, the exact test follows.
-    maybe = purchases_raw.filter(
-        F.col("txn_time").startswith(month) & F.col("txn_time").contains(year)
-    )
-    sales = loaders.purchases_from(maybe.select("customer_id", "txn_time"))
-    in_month = sales.filter(in_month_text(F.col("day"), year, month))
-    counts = in_month.groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"))
+    counts = materialize(purchase_counts_in_month(purchases_raw, year, month), "month_counts")
     chosen = counts.join(nth_highest_value(counts, "purchases", n), "purchases", "inner")
     return chosen.join(shoppers_raw, "customer_id", "inner").select(
         "customer_first_name", "customer_last_name"
@@ -848,12 +858,15 @@ def run_sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sales_by_product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the report as a text folder and returns its lines, read back."""
+    """Writes the report as a text folder and returns its lines in product_id order.
+
+    The rows are written once with their ids: a text folder of several files
+    does not keep its order when it is read back.
+    """
     t = RawTables(spark, tables_dir)
-    path = write_report(
-        sales_report_lines(t.purchases, t.products), new_output_dir(spark, "sales_report")
-    )
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    ordered = materialize(sales_report_rows(t.purchases, t.products), "sales_report_rows").orderBy("product_id").select("line")
+    write_report(ordered, new_output_dir(spark, "sales_report"))
+    return ordered
 
 
 def run_merge_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,13 +3,12 @@
 Jobs write under the shared folder that the cluster names in
 ``spark.checkpoint.dir`` (the same folder ``DataFrame.checkpoint`` uses), so
 every executor and a restarted driver see the same files. Only when the
-session names none (a local test session) does :func:`work_dir` choose a
-fresh folder and record it as the session's checkpoint folder.
+session names none (a local test session) does :func:`work_dir` use one in
+the session's warehouse folder and record it as the checkpoint folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ _PACKAGE_FOLDER = "marketlens"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, choosing one only if none is set.
 
-    A local session without one gets a fresh temporary folder. A cluster
+    A local session without one gets a folder in its warehouse. A cluster
     session must name a shared folder: a folder local to the driver would
     not be seen by executors or by a restarted driver.
     """
@@ -35,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a folder shared by the cluster; "
                 "jobs write their tables and streaming state there"
             )
-        conf = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
+        conf = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(conf)
     return (sc.getCheckpointDir() or conf).rstrip("/")
 
@@ -51,7 +50,7 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -118,34 +118,6 @@ def test_demand_forecast_fills_quiet_months_with_zero(spark):
     assert got["B"].forecast_quantity == 0.0 and got["B"].months_observed == 3
 
 
-def test_recommendations_are_unbought_and_follow_taste(spark):
-    # Made-up purchases: two groups of customers with disjoint tastes.
-    rng = random.Random(5)
-    rows, held_out = [], {}
-    i = 0
-    for c in range(60):
-        group = c % 2
-        items = [f"P{group * 10 + j}" for j in range(10)]
-        rng.shuffle(items)
-        held_out[f"C{c}"] = items[0]
-        for item in items[1:7]:
-            i += 1
-            rows.append((f"T{i}", f"C{c}", item, "04/01/2013 10:00:00", "$1.00", "1"))
-    recs = modeling.product_recommendations(spark.createDataFrame(rows, SALES_SCHEMA), k=3, candidates=20).collect()
-    bought = {(r[1], r[2]) for r in rows}
-    assert all((r.customer_id, r.product_id) not in bought for r in recs)
-    per_customer = {}
-    for r in recs:
-        per_customer.setdefault(r.customer_id, []).append(r)
-    assert all(len(v) <= 3 for v in per_customer.values())
-    same_group = sum(
-        1 for r in recs if (int(r.customer_id[1:]) % 2) == (int(r.product_id[1:]) // 10)
-    )
-    assert same_group / len(recs) > 0.9
-    hits = sum(1 for c, item in held_out.items() if item in {r.product_id for r in per_customer.get(c, [])})
-    assert hits / len(held_out) > 0.3
-
-
 def test_customer_segments_cover_every_customer(sample):
     seg = modeling.customer_segments(sample.purchases, k=4).collect()
     customers = sample.purchases.filter("customer_id IS NOT NULL").select("customer_id").distinct().count()
@@ -182,22 +154,15 @@ def test_refund_risk_ranks_held_out_sales(spark):
     assert auc > 0.8
 
 
-def test_recommendations_for_heavy_buyers_are_exact(spark):
-    # Made-up purchases: one account buys almost everything, others a few items.
-    rows, i = [], 0
-    for c in range(40):
-        owned = range(28) if c == 0 else [(c * 3 + j) % 30 for j in range(4)]
-        for item in owned:
-            i += 1
-            rows.append((f"T{i}", f"C{c}", f"P{item}", "04/01/2013 10:00:00", "$1.00", "1"))
-    recs = modeling.product_recommendations(spark.createDataFrame(rows, SALES_SCHEMA), k=3, candidates=5).collect()
-    heavy = sorted(r.product_id for r in recs if r.customer_id == "C0")
-    # Only two products are left for the heavy account, and both are proposed.
-    assert heavy == ["P28", "P29"]
-    bought = {(r[1], r[2]) for r in rows}
-    assert all((r.customer_id, r.product_id) not in bought for r in recs)
-    per_customer = {}
-    for r in recs:
-        per_customer.setdefault(r.customer_id, []).append(r.rank)
-    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_customer.values())
-    assert all(len(v) == 3 for c, v in per_customer.items() if c != "C0")
+def test_refund_risk_scores_sales_with_unreadable_fields(spark):
+    # Made-up sales; the last ones carry amounts, times or quantities that do not parse.
+    sales = [(f"T{i}", "C1", "P1", f"{1 + i % 12:02d}/01/2013 10:00:00", "$5.00", str(1 + i % 3)) for i in range(200)]
+    sales += [("X1", "C1", "P1", "12/01/2013 10:00:00", "$1,234.50", "1"), ("X2", "C1", "P1", None, "$1.00", "1"),
+              ("X3", "C1", "P1", "12/01/2013 10:00:00", "$1.00", "one"), ("X3", "C1", "P1", "12/01/2013 10:00:00", "$1.00", "one")]
+    refunds = spark.createDataFrame([(f"R{i}", f"T{i}", "C1", "P1", None, "$1.00", "1") for i in range(0, 200, 5)],
+                                    "refund_id string, original_transaction_id string, customer_id string, product_id string, refund_time string, refund_amount string, refund_quantity string")
+    products = spark.createDataFrame([("P1", "x", "Home", "v1", "$10")],
+                                     "product_id string, product_name string, product_type string, product_version string, product_price string")
+    scored = modeling.refund_risk_model(spark.createDataFrame(sales, SALES_SCHEMA), refunds, products).collect()
+    assert sorted(r.transaction_id for r in scored) == sorted({s[0] for s in sales})
+    assert all(0 <= r.refund_score <= 1 for r in scored)

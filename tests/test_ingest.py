@@ -3,11 +3,16 @@ writing jobs produce what their lazy counterparts compute."""
 
 from __future__ import annotations
 
+import os
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
+from marketlens.functions import parsing
 from marketlens.plans import ingest, retail, school
 from marketlens.session import materialize, new_output_dir
-from marketlens.sources import loaders
+from marketlens.sources import loaders, text
 from marketlens.sources.raw import RawTables
 
 from .conftest import assert_same_rows, duck, normalized_rows, tables_dir
@@ -85,3 +90,32 @@ def test_report_job_writes_the_report_lines(spark):
     assert normalized_rows(written.collect()) == normalized_rows(
         retail.sales_report_lines(t.purchases, t.products).collect()
     )
+
+
+def test_report_lines_keep_their_order_over_several_files(spark):
+    tdir = tables_dir("odd")
+    t = RawTables(spark, tdir)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = [r.line for r in retail.run_sales_by_product_report(spark, tdir).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = retail.sales_report_rows(t.purchases, t.products).collect()
+    assert lines == [r.line for r in sorted(rows, key=lambda r: r.product_id)]
+
+
+@pytest.mark.parametrize("job", ["purchases", "products", "shoppers", "refunds", "departments", "employees", "marks", "students", "traffic"])
+def test_loading_empty_tables(spark, tmp_path, job):
+    for name in ("purchases", "products", "shoppers", "refunds", "departments", "employees", "marks", "students", "traffic_log"):
+        table = spark.read.parquet(os.path.join(tables_dir("sf0.001"), f"{name}.parquet"))
+        table.limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert getattr(ingest, f"run_load_{job}")(spark, str(tmp_path)).count() == 0
+
+
+def test_seconds_beyond_59_and_long_runs_of_spaces(spark):
+    # A made-up time and log line.
+    df = spark.createDataFrame([("01/01/2013 09:00:60", "C1 http://a.test/ 2013-01-01" + " " * 20_000)], "t string, line string")
+    start = time.monotonic()
+    row = df.select(parsing.wall_clock("t").alias("t"), text.split_fields(F.col("line"), text.WHITESPACE_RUN).alias("f")).first()
+    assert row.t is None and row.f == ["C1", "http://a.test/", "2013-01-01"]
+    assert time.monotonic() - start < 5

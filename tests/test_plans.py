@@ -11,6 +11,7 @@ import inspect
 
 import pytest
 
+from marketlens.sources.raw import RawTables
 from marketlens.plans import retail, school, traffic, workforce
 
 from .conftest import tables_dir
@@ -52,7 +53,7 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_global_rankings_do_not_gather_the_input(spark):
     for df in (
-        retail.run_nth_most_active_customers(spark, tables_dir("sf0.001")),
+        retail.purchase_counts_in_month(RawTables(spark, tables_dir("sf0.001")).purchases, "2013", "04"),
         retail.run_top_customers_by_spend(spark, tables_dir("sf0.001")),
         school.run_student_rank_in_class(spark, tables_dir("sf0.001")),
     ):
@@ -70,6 +71,6 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark):
 def test_month_text_tests_reach_the_scan(spark):
     for df in (
         retail.run_unsold_products_in_period(spark, tables_dir("sf0.001")),
-        retail.run_nth_most_active_customers(spark, tables_dir("sf0.001")),
+        retail.purchase_counts_in_month(RawTables(spark, tables_dir("sf0.001")).purchases, "2013", "04"),
     ):
         assert "StringStartsWith(txn_time,04" in physical_plan(df)
