@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text handled at once, unless one text is longer.
@@ -146,6 +146,16 @@ class HashFilter:
         words[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
         self.words = words
 
+    def passes(self, spark: SparkSession, hashed: Column) -> Column:
+        """:meth:`may_hold` for a column of hashes."""
+        shared = spark.sparkContext.broadcast(self)
+
+        def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for hashes in batches:
+                yield pa.array(shared.value.may_hold(hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+        return F.arrow_udf(check, "boolean")(hashed)
+
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         place = hashes >> np.uint64(64 - self.BITS)
         return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
