@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,12 @@ def frequent_words(documents: DataFrame, size: int = FREQUENT) -> list[str]:
     return [row.word for row in elected.select("word").collect()]
 
 
+@lru_cache(maxsize=1)
+def worker_memory(model: bytes) -> dict[str, int]:
+    """Token counts of the words that this worker has encoded, for all its tasks."""
+    return {}
+
+
 def token_counts(documents: DataFrame, model_path: str | None = None, limit: int = 4096) -> DataFrame:
     """Bytes and SentencePiece tokens of every document, and whether they exceed ``limit``.
 
@@ -65,22 +73,20 @@ def token_counts(documents: DataFrame, model_path: str | None = None, limit: int
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, frequent = shared.value
-        encoder = load(model)
-        known = dict(frequent)
+        encoder, own = load(model), worker_memory(model)
         for texts in batches:
             totals = []
             for value in texts:
                 parts = marked_words(value.as_py() or "")
-                missing = list({w for w in parts if w not in known})
-                long = {}
-                for word, ids in zip(missing, encoder.encode(missing, num_threads=1), strict=True):
-                    (known if len(word) <= LONGEST_WORD else long)[word] = len(ids)
-                totals.append(
-                    sum(long[w] if w in long else known[w] for w in parts) if long
-                    else sum(map(known.__getitem__, parts))
-                )
-                if len(known) > len(frequent) + MEMORY:
-                    known = dict(frequent)
+                rare = [w for w in parts if w not in frequent]
+                missing = list({w for w in rare if w not in own})
+                own.update(zip(missing, map(len, encoder.encode(missing, num_threads=1)), strict=True))
+                totals.append(sum(map(frequent.get, parts, repeat(0))) + sum(map(own.__getitem__, rare)))
+                for word in missing:
+                    if len(word) > LONGEST_WORD:
+                        del own[word]
+                if len(own) > MEMORY:
+                    own.clear()
             yield pa.array(totals, pa.int64())
 
     counted = documents.select(

@@ -18,7 +18,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ from pyspark.sql import functions as F
 MODEL_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words a worker remembers before it starts anew.
-MEMORY = 600_000
+MEMORY = 400_000
+#: Texts whose new words are encoded together.
+RUN = 500
 
 
 def model_bytes(model_path: str | None = None) -> bytes:
@@ -111,10 +114,21 @@ class StreamingEncoder:
 
     def pieces(self, text: str) -> Iterator[list[str]]:
         """Yields runs of pieces of a normalised text as they become certain."""
+        start, last = 0, [""]
+        while start + len(last) <= len(text):
+            # last[i]: the piece by which the path to boundary start + i ends
+            self.extend(text, start, last, min(len(text), start + 2 * self.longest))
+            if start + len(last) <= len(text):
+                done, last = self.commit(last)
+                start += sum(map(len, done))
+                yield done
+        yield self.path(last, len(last) - 1)
+
+    def extend(self, text: str, start: int, last: list[str], stop: int) -> None:
+        """Follows the text up to ``stop``, one backpointer for each boundary."""
         sizes, ends, follows = self.sizes, self.ends, self.follows
-        start = 0  # the last committed boundary
-        last = [""]  # last[i]: the piece by which the path to boundary start + i ends
-        for end, found in enumerate(text, 1):
+        for end in range(start + len(last), stop + 1):
+            found = text[end - 1]
             for size in sizes.get(text[end - 4:end], (3, 2)) if end > 4 else (4, 3, 2):
                 if size <= end - start and (piece := text[end - size:end]) in ends:
                     before = last[-size]
@@ -124,12 +138,6 @@ class StreamingEncoder:
                         found = piece
                         break
             last.append(found)
-            if len(last) > 2 * self.longest:
-                done, last = self.commit(last)
-                if done:
-                    start += sum(map(len, done))
-                    yield done
-        yield self.path(last, len(last) - 1)
 
     @staticmethod
     def path(last: list[str], end: int) -> list[str]:
@@ -152,32 +160,58 @@ class StreamingEncoder:
         # The piece before the cut still decides which pieces may follow it.
         return (self.path(last, cut), last[cut:]) if cut else ([], last)
 
-    def encode(self, normalised: str) -> list[int]:
+    def ids_of(self, pieces: list[str]) -> list[int]:
         ids = []
-        for run in self.pieces(normalised):
-            for piece in run:
-                known = self.ids.get(piece)
-                if known is None:
-                    ids += self.piece_ids(piece)
-                else:
-                    ids.append(known)
+        for piece in pieces:
+            known = self.ids.get(piece)
+            if known is None:
+                ids += self.piece_ids(piece)
+            else:
+                ids.append(known)
         return ids
 
+    def encode(self, normalised: str) -> list[int]:
+        return [i for run in self.pieces(normalised) for i in self.ids_of(run)]
+
+    def encode_sorted(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """Encodes sorted texts; what a text has in common with the one before is not read again."""
+        previous, last = "", [""]
+        for text in texts:
+            if len(text) > 2 * self.longest:
+                yield self.encode(text)
+                continue
+            same = len(os.path.commonprefix((previous, text)))
+            del last[same + 1:]
+            self.extend(text, 0, last, len(text))
+            previous = text
+            yield self.ids_of(self.path(last, len(text)))
+
 
 class WordMemory(dict):
     """Ids (as 32-bit integers in bytes) of words met before; emptied at ``MEMORY`` words."""
 
-    def __init__(self, encoder: StreamingEncoder, normalise):
+    def __init__(self, encoder: StreamingEncoder, normalise: Callable[[str], str]):
         super().__init__()
         self.encoder, self.normalise = encoder, normalise
 
-    def __missing__(self, word: str) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) >= MEMORY:
             self.clear()
-        ids = array("i", self.encoder.encode(self.normalise(word) if word else SPACE)).tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        words = [marked_words(text) for text in texts]
+        missing = sorted((self.normalise(w) if w else SPACE, w) for w in {w for ws in words for w in ws if w not in self})
+        for (_, word), ids in zip(missing, self.encoder.encode_sorted(m for m, _ in missing), strict=True):
+            self[word] = array("i", ids).tobytes()
+        encoded = [b"".join(map(self.__getitem__, ws)) for ws in words]
+        for _, word in missing:
+            if len(word) > 64:
+                del self[word]
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def worker_memory(model: bytes) -> WordMemory:
+    """One memory for all tasks of a worker."""
+    return WordMemory(StreamingEncoder(model), load(model).normalize)
 
 
 def encode(spark: SparkSession, text, model_path: str | None = None):
@@ -189,10 +223,11 @@ def encode(spark: SparkSession, text, model_path: str | None = None):
     model = spark.sparkContext.broadcast(model_bytes(model_path))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sp = load(model.value)
-        words = WordMemory(StreamingEncoder(model.value), sp.normalize)
+        words = worker_memory(model.value)
         for texts in batches:
-            encoded = [b"".join(map(words.__getitem__, marked_words(t.as_py() or ""))) for t in texts]
+            encoded = []
+            for start in range(0, len(texts), RUN):
+                encoded += words.encode([t or "" for t in texts.slice(start, RUN).to_pylist()])
             offsets = np.cumsum([0, *map(len, encoded)]) // 4
             yield pa.ListArray.from_arrays(
                 pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)),
