@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import repeat
 
 import pyarrow as pa
@@ -50,12 +49,6 @@ def frequent_words(documents: DataFrame, size: int = FREQUENT) -> list[str]:
     return [row.word for row in elected.select("word").collect()]
 
 
-@lru_cache(maxsize=1)
-def worker_memory(model: bytes) -> dict[str, int]:
-    """Token counts of the words that this worker has encoded, for all its tasks."""
-    return {}
-
-
 def token_counts(documents: DataFrame, model_path: str | None = None, limit: int = 4096) -> DataFrame:
     """Bytes and SentencePiece tokens of every document, and whether they exceed ``limit``.
 
@@ -73,7 +66,7 @@ def token_counts(documents: DataFrame, model_path: str | None = None, limit: int
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, frequent = shared.value
-        encoder, own = load(model), worker_memory(model)
+        encoder, own = load(model), {}
         for texts in batches:
             totals = []
             for value in texts:

@@ -19,7 +19,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,8 @@ from pyspark.sql import functions as F
 
 MODEL_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Words a worker remembers before it starts anew.
-MEMORY = 400_000
+#: Words a task remembers before it starts anew.
+MEMORY = 200_000
 #: Texts whose new words are encoded together.
 RUN = 500
 
@@ -208,12 +207,6 @@ class WordMemory(dict):
         return encoded
 
 
-@lru_cache(maxsize=1)
-def worker_memory(model: bytes) -> WordMemory:
-    """One memory for all tasks of a worker."""
-    return WordMemory(StreamingEncoder(model), load(model).normalize)
-
-
 def encode(spark: SparkSession, text, model_path: str | None = None):
     """A column of the piece ids of a text column, without begin or end ids.
 
@@ -223,7 +216,7 @@ def encode(spark: SparkSession, text, model_path: str | None = None):
     model = spark.sparkContext.broadcast(model_bytes(model_path))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = worker_memory(model.value)
+        words = WordMemory(StreamingEncoder(model.value), load(model.value).normalize)
         for texts in batches:
             encoded = []
             for start in range(0, len(texts), RUN):
