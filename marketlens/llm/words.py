@@ -1,6 +1,6 @@
 """Words and word sequences of many texts at once, as 64-bit hashes.
 
-Texts are handled as UTF-8 bytes in numpy arrays, a few megabytes at a time,
+Texts are handled as UTF-8 bytes in numpy arrays, about a megabyte at a time,
 so no Python object is made for a word. Words are runs of bytes of a given
 kind; A-Z count as a-z.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text handled at once, unless one text is longer.
-CHUNK = 2 << 20
+CHUNK = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
