@@ -119,3 +119,33 @@ def test_seconds_beyond_59_and_long_runs_of_spaces(spark):
     row = df.select(parsing.wall_clock("t").alias("t"), text.split_fields(F.col("line"), text.WHITESPACE_RUN).alias("f")).first()
     assert row.t is None and row.f == ["C1", "http://a.test/", "2013-01-01"]
     assert time.monotonic() - start < 5
+
+
+def test_importing_source_files(spark, tmp_path):
+    # Made-up files: a line with a field too many, one with too few, a blank one, quotes, and files without lines.
+    files = {
+        "products": "P1|Mug|Kitchen|v1|$5\nP2|Cup|Kit|chen|v1|$5\nP3|Rug\n\nP4|\"Big\" Lamp|||\n",
+        "purchases": "T1|C1|P1|01/01/2013 09:00:00|$5.00|1\nT2||P1|01/01/2013 09:00:00| |1\n",
+        "shoppers": "", "refunds": "",
+        "departments": "D1,Toys,North\n",
+        "employees": "E1,D1,Ana,Ito,Clerk,2012-01-01,72500\nE2,D1,Bo,Lund,Clerk,2012-01-01,72,500\n",
+        "students": 'admn_no,student_name,class,section\n1,"Ito, ""Ana""",9,A\n2,,9,\n',
+        "marks": "admn_no,english,hindi,math,computers\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    report = {(r.file, r.field): (r.lines, r.rejected, r.filled) for r in ingest.import_source_files(spark, str(tmp_path)).collect()}
+    assert len(report) == 5 + 6 + 4 + 7 + 3 + 7 + 4 + 5
+    assert report["products", "product_name"] == (5, 3, 2)
+    assert report["products", "product_price"] == (5, 3, 1)
+    assert report["purchases", "customer_id"] == (2, 0, 1)
+    assert report["purchases", "total_amount"] == (2, 0, 2)
+    assert report["employees", "salary"] == (2, 1, 1)
+    assert report["students", "student_name"] == (2, 0, 1)
+    assert report["shoppers", "customer_id"] == report["marks", "math"] == (0, 0, 0)
+
+    out = str(tmp_path / "imported")
+    ingest.import_source_file(spark, str(tmp_path / "products"), "products", out)
+    assert sorted(r.product_id for r in spark.read.parquet(f"{out}/products").collect()) == ["P1", "P4"]
+    rejected = ingest.read_quarantine(spark, f"{out}/products_lines").collect()
+    assert sorted(r.rejected_line for r in rejected) == ["", "P2|Cup|Kit|chen|v1|$5", "P3|Rug"]
