@@ -38,7 +38,7 @@ COMMON_BITS = 24
 GROUP_WEIGHT, SET_WEIGHT = 400_000, 400
 
 
-def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Distinct shingles of runs of texts: text number, shingle, number of texts.
 
     A text of fewer than ``size`` words has its whole sequence as one shingle.
@@ -61,8 +61,10 @@ class Parts:
 
     For sizes below ``limits[c + 1]`` two linked sets, the smaller of class c,
     differ in at most ``spoiled[c]`` shingles, and the larger one is of class c
-    or the next. Each set leaves out the ``skipped[c]`` parts that say least,
-    and there are enough parts that one agrees which neither set leaves out.
+    or the next. Of a set's parts with shingles, all but ``spoiled[c]`` agree
+    with the other set's. Each set leaves out its empty parts and half of what
+    it has beyond ``spoiled[c] + 1``, those that say least, so one part agrees
+    which neither leaves out. Sets with fewer filled parts keep all parts.
     """
 
     def __init__(self, percent: int, largest: int):
@@ -71,8 +73,7 @@ class Parts:
             limits.append(max(limits[-1] + 1, (limits[-1] - 1) * 100 // percent + 1))
         self.limits = np.array(limits)
         self.spoiled = (self.limits[1:] - 1) * (100 - percent) // percent
-        self.skipped = 1 + self.spoiled // 10
-        self.count = self.spoiled + 2 * self.skipped + 1
+        self.count = self.spoiled + 2 * (1 + self.spoiled // 10) + 1
 
     def signatures(self, text: np.ndarray, token: np.ndarray, common: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
         """Signatures of all sets, with the number of their text, in order."""
@@ -89,10 +90,14 @@ class Parts:
             cell = begins[text[inside]] + part.astype(np.int64)
             total = np.zeros(int(parts.sum()), np.uint64)
             np.add.at(total, cell, mix(spread[inside]))
-            telling = np.bincount(cell[~common[inside]], minlength=len(total))
+            filled = np.bincount(cell, minlength=len(total)) > 0
+            telling = filled + np.bincount(cell[~common[inside]], minlength=len(total))
             owner = np.repeat(np.arange(texts), parts)
+            held = np.bincount(owner[filled], minlength=texts)
+            spare = held - self.spoiled[scheme] - 1
+            skipped = np.where(spare >= 0, parts - held + spare // 2, 0)
             order = np.argsort(owner * (1 << 32) + telling, kind="stable")
-            order = order[np.arange(len(total)) - begins[owner] >= self.skipped[scheme][owner]]
+            order = order[np.arange(len(total)) - begins[owner] >= skipped[owner]]
             number = (order - begins[owner[order]] + (scheme[owner[order]] << 32)).astype(np.uint64)
             owners.append(owner[order])
             found.append(mix(total[order] ^ mix(number)))
@@ -101,13 +106,13 @@ class Parts:
         return owner[order], np.concatenate(found)[order]
 
 
-def common_shingles(documents: DataFrame) -> np.ndarray:
+def common_shingles(documents: DataFrame, size: int) -> np.ndarray:
     """Cells of shingles that are frequent in some task's texts; only hints which parts say little."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COMMON_BITS, np.int32)
         for batch in batches:
-            for _, token, _ in shingle_sets(batch.column(0)):
+            for _, token, _ in shingle_sets(batch.column(0), size):
                 np.add.at(counts, (token >> np.uint64(TOKEN_BITS - COMMON_BITS)).astype(np.int64), 1)
         mean = counts.mean()
         cells = np.flatnonzero(counts >= 4 + mean + 6 * mean**0.5)
@@ -126,15 +131,15 @@ def set_ids(text: np.ndarray, token: np.ndarray, texts: int) -> np.ndarray:
     return mix(total + np.bincount(text, minlength=texts).astype(np.uint64)).view(np.int64)
 
 
-def with_sets(documents: DataFrame, percent: int) -> DataFrame:
+def with_sets(documents: DataFrame, percent: int, size: int) -> DataFrame:
     """doc_id, row_key, n_shingles, set_id (NULL without words) and signatures of every document."""
-    shared = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
+    shared = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, size))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         common = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             sizes, ids, lists = [], [], []
-            for text, token, texts in shingle_sets(batch):
+            for text, token, texts in shingle_sets(batch, size):
                 count = np.bincount(text, minlength=texts)
                 frequent = common[(token >> np.uint64(TOKEN_BITS - COMMON_BITS)).astype(np.int64)]
                 owner, found = Parts(percent, int(count.max(initial=1))).signatures(text, token, frequent, texts)
@@ -174,14 +179,14 @@ def families(sets: DataFrame) -> DataFrame:
     return components(links).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
 
-def members(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def members(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The shingles of the wanted sets: set_id, tokens. Each task gives a set once, and may add others."""
     known = documents.sparkSession.sparkContext.broadcast(HashFilter(wanted, "set_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for text, token, texts in shingle_sets(batch.column(0)):
+            for text, token, texts in shingle_sets(batch.column(0), size):
                 ids = set_ids(text, token, texts)
                 offsets = np.searchsorted(text, np.arange(texts + 1))
                 kept = [
@@ -255,9 +260,9 @@ def links_of(token: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent:
     return stars(link)
 
 
-def exact_links(documents: DataFrame, family: DataFrame, percent: int) -> DataFrame:
+def exact_links(documents: DataFrame, family: DataFrame, percent: int, size: int) -> DataFrame:
     """Links that join all linked sets of every family: a, b."""
-    tokens = members(documents, family).groupBy("set_id").agg(F.first("tokens").alias("tokens"))
+    tokens = members(documents, family, size).groupBy("set_id").agg(F.first("tokens").alias("tokens"))
     sets = materialize(tokens.join(family, "set_id"), "family_sets")
     groups = (
         sets.groupBy("family").agg(F.sum(F.size("tokens") + SET_WEIGHT).alias("weight"))
@@ -283,8 +288,8 @@ def exact_links(documents: DataFrame, family: DataFrame, percent: int) -> DataFr
     return dealt.groupBy("family", "one", "two").applyInArrow(compare, "a long, b long")
 
 
-def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Groups of documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
+def similar_documents(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
+    """Groups of documents linked by sets of ``size``-word shingles with a Jaccard similarity of ``percent`` or more.
 
     Returns doc_id, row_key, n_shingles, component_id (the smallest doc_id
     that can be reached by links) and stays (true for one document of each
@@ -294,8 +299,8 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     Sets are told apart by 64-bit and shingles by 52-bit hashes. Other columns
     are not read.
     """
-    sets = materialize(with_sets(documents, percent), "shingle_sets")
-    near = components(exact_links(documents, families(sets), percent)).withColumnRenamed("node", "set_id")
+    sets = materialize(with_sets(documents, percent, size), "shingle_sets")
+    near = components(exact_links(documents, families(sets), percent, size)).withColumnRenamed("node", "set_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     copies = sets.where("set_id is not null").groupBy("set_id").agg(first, F.count("*").alias("n"))
     copies = materialize(copies.join(near, "set_id", "left"), "distinct_sets")
@@ -311,9 +316,9 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     )
 
 
-def one_per_group(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def one_per_group(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """One document of each group of similar ones, with all its columns; the first of repeated rows."""
-    groups = materialize(similar_documents(documents, percent), "similar_documents")
+    groups = materialize(similar_documents(documents, percent, size), "similar_documents")
     gone = groups.where("not stays").select("row_key")
     repeated = materialize(
         groups.where("stays and n_shingles > 0").groupBy("row_key").count().where("count > 1").select("row_key"), "repeated_rows"
