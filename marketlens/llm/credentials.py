@@ -44,12 +44,16 @@ ALLOWED = (
 )
 
 
+def harmless(value: str) -> bool:
+    return any(shape.fullmatch(value) for shape in ALLOWED)
+
+
 def random_spans(text: str, window: int = WINDOW) -> Iterator[tuple[int, int]]:
     """Stretches of windows with high entropy, in order and not overlapping."""
     bits = [0.0] + [n * math.log2(n) for n in range(1, window + 1)]
     for found in CANDIDATE.finditer(text):
         value, offset = found.group(), found.start()
-        if any(shape.fullmatch(value) for shape in ALLOWED):
+        if harmless(value):
             continue
         counts: dict[str, int] = {}
         outside = [0] * len(CLASSES)  # characters of the window that each class lacks
@@ -78,16 +82,31 @@ def random_spans(text: str, window: int = WINDOW) -> Iterator[tuple[int, int]]:
             yield offset + start, offset + end
 
 
+def beyond(start: int, end: int, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What the known spans, in order, leave of a stretch."""
+    for s, e, _ in known:
+        if e > start and s < end:
+            if s > start:
+                yield start, s
+            start = max(start, e)
+    if start < end:
+        yield start, end
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, end, index in KINDS) of every finding; random strings only where no known shape is."""
+    """(start, end, index in KINDS) of every finding; random strings only where no known shape is.
+
+    Of a random stretch that touches known shapes, each part beyond them counts
+    if it could be a finding by itself: a whole window long, of no harmless shape.
+    """
     spans = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m.group(1)) >= ASSIGN_VALUE]
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if m.end() - m.start() >= ACCESS_LENGTH]
     spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-    known = list(spans)
-    spans += [
-        (start, end, 3) for start, end in random_spans(text)
-        if not any(start < e and s < end for s, e, _ in known)
-    ]
+    known = sorted(spans)
+    for stretch in random_spans(text):
+        for start, end in beyond(*stretch, known):
+            if (start, end) == stretch or end - start >= WINDOW and not harmless(text[start:end].strip("/_=-")):
+                spans.append((start, end, 3))
     return sorted(spans, key=lambda s: (s[0], s[2], s[1]))
 
 
