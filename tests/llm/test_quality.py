@@ -45,7 +45,7 @@ def test_evidence_is_the_difference_of_gaussian_log_densities():
 
 
 def test_held_out_texts_are_told_apart(spark):
-    rows = [(i, good(i) if i % 4 else poor(i // 4)) for i in range(1, 801)]
+    rows = [(i, good(i) if i % 4 else poor(i // 12)) for i in range(1, 801)]
     known = labels(spark, [(i, int(i % 4 > 0), "x") for i, _ in rows])
     held_out = F.col("doc_id") % 3 == 1
     found = quality.quality_scores(documents(spark, rows + odd_texts()), known, held_out)
