@@ -98,7 +98,7 @@ class QualityModel:
     factors: np.ndarray
     scales: np.ndarray
     offset: float = 0.0
-    slope: float = 0.1
+    slope: float = 0.0
 
     def evidence(self, x: np.ndarray) -> np.ndarray:
         """Log-density as a good text less that as a poor one."""
@@ -161,7 +161,7 @@ def evidence_of(spark: SparkSession, column: str, model: QualityModel) -> Column
 def fit(labelled: DataFrame) -> QualityModel:
     """Learns from all rows of ``labelled`` (statistics, quality 0 or 1).
 
-    Without texts of both classes, every text has the evidence 0.
+    Without texts of both classes the curve is flat.
     """
     labelled = labelled.where(F.col("quality").isin(0, 1))
     model = discriminant(class_moments(labelled))
@@ -170,7 +170,7 @@ def fit(labelled: DataFrame) -> QualityModel:
         .groupBy("bin", "quality").count().toArrow()
     )
     x, y, n = (bins.column(c).to_numpy().astype(np.float64) for c in ("bin", "quality", "count"))
-    model.offset, model.slope = fit_logistic(x * BIN, y, n) or (model.offset, model.slope)
+    model.offset, model.slope = fit_logistic(x * BIN, y, n) or (0.0, 0.0)
     return model
 
 
