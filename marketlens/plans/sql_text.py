@@ -40,15 +40,20 @@ def clock_sql(x: str) -> str:
     )
 
 
-TYPED_PURCHASES = f"""typed_purchases AS (
+def typed_sales_sql(name: str, table: str) -> str:
+    """Sales records of ``table``, typed, as the common table expression ``name``."""
+    return f"""{name} AS (
   SELECT transaction_id, customer_id, product_id, txn_time,
          split_part(txn_time, ' ', 1) AS day,
          {clock_sql('txn_time')} AS sold_at,
          {money_sql('total_amount')} AS amount,
          {whole_sql('total_quantity')} AS quantity
-  FROM purchases
+  FROM {table}
 )"""
 
+
+TYPED_PURCHASES = typed_sales_sql("typed_purchases", "purchases")
+
 TYPED_REFUNDS = f"""typed_refunds AS (
   SELECT refund_id, original_transaction_id, {money_sql('refund_amount')} AS refund_amount
   FROM refunds
@@ -82,9 +87,11 @@ STUDENT_MARKS = f"""typed_marks AS (
 )"""
 
 # Java-style whitespace split of a visit line: trailing whitespace adds no
-# field, leading whitespace gives an empty first field.
+# field, leading whitespace gives an empty first field, and a line of
+# whitespace alone has no field.
 VISITS = """visit_parts AS (
-  SELECT string_split_regex(regexp_replace(line, '\\s+$', ''), '\\s+') AS parts FROM traffic_log
+  SELECT CASE WHEN line = '' OR regexp_matches(line, '\\S') THEN string_split_regex(regexp_replace(line, '\\s+$', ''), '\\s+') END
+         AS parts FROM traffic_log
 ), visits AS (
   SELECT parts[1] AS cust_id, parts[2] AS url, parts[3] AS date FROM visit_parts
 )"""

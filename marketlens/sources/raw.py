@@ -17,6 +17,7 @@ PRODUCT_FIELDS = ("product_id", "product_name", "product_type", "product_version
 PURCHASE_FIELDS = (
     "transaction_id", "customer_id", "product_id", "txn_time", "total_amount", "total_quantity",
 )
+SALES_FEED_FIELDS = (*PURCHASE_FIELDS, "received_at")
 SHOPPER_FIELDS = ("customer_id", "customer_first_name", "customer_last_name", "phone_number")
 REFUND_FIELDS = (
     "refund_id", "original_transaction_id", "customer_id", "product_id", "refund_time",
@@ -34,6 +35,7 @@ POSITIONAL_FIELDS: dict[str, tuple[str, ...]] = {
     "departments": DEPARTMENT_FIELDS,
     "employees": EMPLOYEE_FIELDS,
     "traffic_log": TRAFFIC_FIELDS,
+    "sales_feed": SALES_FEED_FIELDS,
 }
 
 # Header-named sources: columns are found by name, in any order, and the
@@ -98,7 +100,7 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The nine raw tables under one folder, read lazily by name."""
+    """The raw tables under one folder, read lazily by name."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark

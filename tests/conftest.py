@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 RAW_TABLES = (
     "products", "purchases", "shoppers", "refunds", "departments", "employees",
-    "students", "marks", "traffic_log",
+    "students", "marks", "traffic_log", "sales_feed", "events",
 )
 
 
