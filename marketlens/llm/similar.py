@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.words import NOT_SPACE, HashFilter, mix, read, row_key, without
+from marketlens.llm.words import NOT_SPACE, HashFilter, mix, read, release_memory, row_key, without
 from marketlens.session import materialize
 
 PERCENT, SHINGLE = 90, 3
@@ -151,6 +151,8 @@ def with_sets(documents: DataFrame, percent: int, size: int) -> DataFrame:
                 [pa.array(np.concatenate(sizes), pa.int64()), pa.concat_arrays(ids), pa.concat_arrays(lists)],
                 names=["n_shingles", "set_id", "signatures"],
             )
+        batch = common = lists = None
+        release_memory()
 
     found = F.arrow_udf(run, "struct<n_shingles: long, set_id: long, signatures: array<long>>")("text")
     return documents.select("doc_id", row_key().alias("row_key"), found.alias("s")).select("doc_id", "row_key", "s.*")

@@ -7,6 +7,7 @@ kind; A-Z count as a-z.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+_libc = ctypes.CDLL(None)
 
 
 def byte_kind(*ranges: tuple[int, int]) -> np.ndarray:
@@ -115,6 +117,18 @@ def _words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(begins, offsets))
 
 
+def release_memory() -> None:
+    """Hands memory that a finished task no longer needs back to the machine.
+
+    Workers wait for their next task while other stages run in the same
+    executor, and would keep it until then.
+    """
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):
+        _libc.malloc_trim(0)
+
+
 def row_key() -> Column:
     """Tells documents apart by id and text, so that repeated ids keep their own results."""
     return F.xxhash64("doc_id", "text")
