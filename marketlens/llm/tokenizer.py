@@ -269,20 +269,20 @@ def decode(spark: SparkSession, ids, model_path: str | None = None):
     return F.arrow_udf(run, "string")(ids)
 
 
-def encode_documents(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+def encode_documents(documents: DataFrame, model_path: str | None = None, verify: bool = True) -> DataFrame:
     """Every document's ids, their number, and whether decoding gives its text back.
 
-    Columns: doc_id, token_ids, n_tokens, restored. A NULL text has NULL ids,
-    no tokens and counts as restored. A text with a literal U+2581, which the
-    model does not tell from a space, is not restored. Other columns are not read.
+    Columns: doc_id, token_ids, n_tokens, and restored if ``verify`` is set. A
+    NULL text has NULL ids, no tokens and counts as restored. A text with a
+    literal U+2581, which the model does not tell from a space, is not
+    restored. Other columns are not read.
     """
     spark = documents.sparkSession
     encoded = documents.select("doc_id", "text", encode(spark, F.col("text"), model_path).alias("token_ids"))
-    return encoded.select(
-        "doc_id", "token_ids",
-        F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        decode(spark, F.col("token_ids"), model_path).eqNullSafe(F.col("text")).alias("restored"),
-    )
+    found = ["doc_id", "token_ids", F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens")]
+    if verify:
+        found.append(decode(spark, F.col("token_ids"), model_path).eqNullSafe(F.col("text")).alias("restored"))
+    return encoded.select(*found)
 
 
 def run_encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
