@@ -1,4 +1,4 @@
-"""Turns evidence into a chance with a logistic curve."""
+"""Turns evidence into a score or a decision."""
 
 from __future__ import annotations
 
@@ -25,3 +25,20 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, damping: float = 1
         if abs(step).max() < 1e-9:
             break
     return float(beta[0]), float(beta[1])
+
+
+def best_threshold(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> float | None:
+    """The limit from which on class 1 is the better guess, for ``n`` rows of class ``y`` (0 or 1) at each ``x``.
+
+    It makes the fewest mistakes and lies halfway between the values around
+    it. None if only one class has rows or no limit beats calling all rows 0.
+    """
+    if not 0 < (y * n).sum() < n.sum():
+        return None
+    values, at = np.unique(x, return_inverse=True)
+    ones, others = np.bincount(at, n * y), np.bincount(at, n * (1 - y))
+    mistakes = np.cumsum(ones) - ones + others[::-1].cumsum()[::-1]  # if all from this value on are called 1
+    best = int(np.argmin(mistakes))
+    if mistakes[best] >= ones.sum():
+        return None
+    return float(values[max(best - 1, 0)] + values[best]) / 2
