@@ -43,10 +43,16 @@ def open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def train(pages: DataFrame) -> bytes:
-    """A dictionary from a bounded sample of pages; few or uniform pages serve as one themselves."""
+    """A dictionary from a bounded sample of pages; few or uniform pages serve as one themselves.
+
+    The sample is chosen by hashes alone, so only its own pages reach the
+    driver, each payload once, however many tasks read the table.
+    """
+    hashed = pages.where(F.length("html") > 0).select("html", F.xxhash64("html").alias("hash"))
+    chosen = [row.hash for row in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).collect()]
     sample = (
-        pages.where(F.length("html") > 0).select(F.substring("html", 1, SAMPLE_CHARS).alias("html"))
-        .orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()
+        hashed.where(F.col("hash").isin(chosen)).select("hash", F.substring("html", 1, SAMPLE_CHARS).alias("html"))
+        .dropDuplicates(["hash"]).orderBy("hash").collect()
     )
     texts = [row.html.encode("utf-8", "replace") for row in sample]
     try:
