@@ -1,8 +1,8 @@
 """Token counts per document, without shuffling words.
 
 Words differ far less than texts do, so a count is mostly look-ups. Tier one
-is a table of the most frequent words' token counts, of a fixed number of
-entries, sent to every worker. Tier two is each worker's own memory of the
+is a table of frequent words' token counts, of a fixed number of entries and
+chosen from a bounded sample of texts, sent to every worker. Tier two is each worker's own memory of the
 words it had to encode. Both only save work: every count is exact.
 """
 
@@ -18,32 +18,29 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.tokenizer import MEMORY, load, marked_words, model_bytes
 
-#: Words in the table that every worker gets.
-FREQUENT = 50_000
-#: Words of one partition that stand for election into it.
-NOMINEES = 5_000
+#: Words in the table that every worker gets, and texts that it is chosen from, about.
+FREQUENT, SAMPLE_TEXTS = 50_000, 5_000
 #: Longer words are encoded each time, never stored.
 LONGEST_WORD = 64
 
 
-def frequent_words(documents: DataFrame, size: int = FREQUENT) -> list[str]:
-    """The ``size`` most frequent words, from each partition's most frequent ones."""
+def frequent_words(documents: DataFrame, size: int = FREQUENT, texts: int = SAMPLE_TEXTS) -> list[str]:
+    """The most frequent words of a sample of about ``texts`` whole texts, or of all if there are no more."""
+    chance = min(1.0, texts / max(documents.count(), 1))
+    sample = documents.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < F.lit(chance * (1 << 53))).select("text")
 
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for value in batch.column(0):
                 counts.update(marked_words(value.as_py() or ""))
-            if len(counts) > MEMORY:  # keep the memory bounded: rare words cannot be elected
-                counts = Counter(dict(counts.most_common(MEMORY // 4)))
-        best = [(w, n) for w, n in counts.most_common(NOMINEES) if len(w) <= LONGEST_WORD]
+        words = [w for w in counts if len(w) <= LONGEST_WORD]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([w for w, _ in best], pa.string()), pa.array([n for _, n in best], pa.int64())],
-            names=["word", "n"],
+            [pa.array(words, pa.string()), pa.array([counts[w] for w in words], pa.int64())], names=["word", "n"]
         )
 
     elected = (
-        documents.select("text").mapInArrow(nominate, "word string, n long")
+        sample.mapInArrow(count, "word string, n long")
         .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
     )
     return [row.word for row in elected.select("word").collect()]
