@@ -23,8 +23,6 @@ from marketlens.session import materialize
 RANGE_ROWS, LEAST_RANGES, SAMPLES = 500_000, 32, 200
 #: Low bits of the key, which tell documents with equal texts apart.
 OWN_BITS = 24
-#: Equal texts stay in one shard while they fill no more than this share of it.
-TOGETHER = 0.02
 
 
 def sized(documents: DataFrame) -> DataFrame:
@@ -38,9 +36,13 @@ def sized(documents: DataFrame) -> DataFrame:
     )
 
 
-def quantiles(rows: DataFrame, total: int, count: int) -> np.ndarray:
-    """``count - 1`` keys that part ``rows`` into about equal sizes, from a size-weighted sample."""
-    weight = F.col("size") * (SAMPLES * count / max(total, 1))
+def quantiles(rows: DataFrame, total: int, n: int, count: int) -> np.ndarray:
+    """``count - 1`` keys that part ``rows`` about equally, from a size-weighted sample.
+
+    Half of a document's weight is its size, half is the same for all, so
+    neither bytes nor a great many empty texts can fill one part.
+    """
+    weight = (F.col("size") / max(total, 1) + 1 / max(n, 1)) / 2 * (SAMPLES * count)
     chance = F.shiftrightunsigned(F.xxhash64("key", "text_crc32", F.lit("sample")), 11) / float(1 << 53)
     sample = rows.where(chance < weight).select("key", F.greatest(weight, F.lit(1.0)).alias("weight")).toArrow()
     keys, weights = (sample.column(c).to_numpy() for c in ("key", "weight"))
@@ -66,28 +68,30 @@ def range_of(spark: SparkSession, key: str, cuts: np.ndarray) -> Column:
     return F.arrow_udf(find, "long")(key)
 
 
-def shards(documents: DataFrame, count: int = 8) -> DataFrame:
+def shards(documents: DataFrame, count: int = 8, together: float = 0.02) -> DataFrame:
     """Deals all documents into ``count`` shards whose bytes are nearly equal.
 
     Returns doc_id, size, text_crc32, shard (from 0) and slot (gapless from 0
-    in each shard). Documents with equal texts share a shard unless together
-    they fill more than TOGETHER of one. A NULL text is as long as an empty
+    in each shard). Documents with equal texts share a shard. Only texts whose
+    copies fill more than ``together`` of a shard are parted where equal bytes
+    require it; shards may differ by about that share. A NULL text is as long as an empty
     one. Every row is dealt, repeated ones too; other columns are not read.
     """
     spark = documents.sparkSession
     rows = materialize(sized(documents), "sized_documents")
     total, n = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     ranges = max(LEAST_RANGES, -(-n // RANGE_ROWS))
-    cuts = at_groups(quantiles(rows, total, ranges))
+    cuts = at_groups(quantiles(rows, total, n, ranges))
     while True:
         placed = rows.withColumn("range", range_of(spark, "key", cuts))
         sums = placed.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("n")).orderBy("range").toArrow()
         number, size, length = (sums.column(c).to_numpy() for c in ("range", "size", "n"))
-        overfull = number[(size > 2 * total / ranges) & (length > 1)]
+        overfull = number[((size > 4 * total / ranges) | (length > 4 * max(n / ranges, 1))) & (length > 1)]
         if not len(overfull):
             break
         finer = [
-            quantiles(placed.where(F.col("range") == int(r)), int(size[number == r][0]), 4) for r in overfull
+            quantiles(placed.where(F.col("range") == int(r)), int(size[number == r][0]), int(length[number == r][0]), 4)
+            for r in overfull
         ]
         more = np.unique(np.concatenate([cuts, *finer]))
         if len(more) == len(cuts):  # single documents fill these ranges
@@ -105,7 +109,7 @@ def shards(documents: DataFrame, count: int = 8) -> DataFrame:
     group = Window.partitionBy("range", F.shiftright("key", OWN_BITS))
     own_middle = 2 * F.col("start") + F.col("size")
     group_middle = 2 * F.min("start").over(group) + F.sum("size").over(group)
-    small = F.sum("size").over(group) <= TOGETHER * total / count
+    small = F.sum("size").over(group) <= together * total / count
     dealt = materialize(
         placed.join(F.broadcast(offsets), "range")  # one row per range
         .withColumn("start", F.col("bytes_before") + F.sum("size").over(order) - F.col("size"))
