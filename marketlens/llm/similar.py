@@ -199,6 +199,8 @@ def members(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[kept], pa.int64()), lists.take(pa.array(kept, pa.int64()))], names=["set_id", "tokens"]
                 )
+        seen.clear()
+        release_memory()
 
     return documents.select("text").mapInArrow(run, "set_id long, tokens array<long>")
 
