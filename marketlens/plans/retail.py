@@ -842,8 +842,8 @@ def approx_distinct_buyers_by_month(purchases_raw: DataFrame, rsd: float = 0.01)
 def heavy_hitter_products(purchases_raw: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Products holding at least ``threshold`` of all sales rows, in one pass.
 
-    Uses per-partition Misra-Gries summaries of bounded size; the share
-    estimate is within 0.0005 of the true share.
+    Uses a summary of bounded size; the share estimate is within 0.0005 of
+    the true share.
     """
     return frequent_items(purchases_raw.select("product_id"), "product_id", threshold)
 

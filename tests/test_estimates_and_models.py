@@ -47,6 +47,8 @@ def test_frequent_items_with_a_key_holding_a_third_of_rows(spark):
     got = {r.k: r.share_estimate for r in frequent_items(df, "k", 0.01).collect()}
     assert set(got) == {"hot"}
     assert abs(got["hot"] - 10000 / 30300) <= 0.001
+    assert frequent_items(df.limit(0), "k", 0.01).count() == 0
+    assert frequent_items(df.where("k IS NULL"), "k", 0.01).count() == 0
 
 
 def test_approx_distinct_within_five_percent(sample):
