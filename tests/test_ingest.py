@@ -41,6 +41,23 @@ def test_load_purchases_table_and_quarantine(spark):
     assert good.filter(F.col("failed_fields").isNotNull() | F.col("raw_total_amount").isNotNull()).count() == 0
 
 
+@pytest.mark.parametrize("job", [ingest.run_load_purchases])
+def test_setting_bad_sales_aside_holds_no_rows_in_memory(spark, job):
+    status = spark.sparkContext._jsc.sc().statusStore()
+
+    def stages() -> set[int]:
+        jobs_run = status.jobsList(None)
+        found = [jobs_run.apply(i).stageIds() for i in range(jobs_run.size())]
+        return {ids.apply(i) for ids in found for i in range(ids.size())}
+
+    before = stages()
+    job(spark, tables_dir("sf0.001"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = [status.lastStageAttempt(i) for i in stages() - before]
+    assert sum(stage.outputRecords() for stage in ran) > 0
+    assert max(stage.peakExecutionMemory() for stage in ran) == 0
+
+
 def test_load_traffic_and_employees_quarantines(spark):
     tdir = tables_dir("odd")
     visits = ingest.run_load_traffic(spark, tdir)
