@@ -14,6 +14,7 @@ from marketlens.plans import ingest, retail, school
 from marketlens.session import materialize, new_output_dir
 from marketlens.sources import loaders, text
 from marketlens.sources.raw import RawTables
+from marketlens.streaming import jobs
 
 from .conftest import assert_same_rows, duck, normalized_rows, tables_dir
 
@@ -41,7 +42,7 @@ def test_load_purchases_table_and_quarantine(spark):
     assert good.filter(F.col("failed_fields").isNotNull() | F.col("raw_total_amount").isNotNull()).count() == 0
 
 
-@pytest.mark.parametrize("job", [ingest.run_load_purchases])
+@pytest.mark.parametrize("job", [ingest.run_load_purchases, jobs.run_streaming_purchase_quarantine])
 def test_setting_bad_sales_aside_holds_no_rows_in_memory(spark, job):
     status = spark.sparkContext._jsc.sc().statusStore()
 
