@@ -15,6 +15,7 @@ without a merge across the two, so the ids equal the SentencePiece library's.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
@@ -22,6 +23,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +78,17 @@ class StreamingEncoder:
                 self.ids[piece] = i
         self.unknown = sp.unk_id()
         self.longest = max(map(len, self.rank))
+        #: The two parts of which merging makes a piece.
+        self.halves: dict[str, list[str]] = {}
         # A piece that merging does not produce from its own characters never occurs.
         self.ends = {p for p in self.rank if len(p) > 1 and self.merged(p) == [p]}
         self.follows: dict[tuple[str, str], bool] = {}
-        #: By the last four characters: lengths of the pieces that end in them, then the short ones.
-        self.sizes: dict[str, tuple[int, ...]] = {}
+        #: By the last four characters: lengths of the longer pieces that end in them.
+        self.long_sizes: dict[str, tuple[int, ...]] = {}
         for size in range(4, self.longest + 1):
             for tail in {p[-4:] for p in self.ends if len(p) == size}:
-                self.sizes[tail] = (size, *self.sizes.get(tail, (3, 2)))
+                self.long_sizes[tail] = (size, *self.long_sizes.get(tail, ()))
+        self.sizes: dict[str, tuple[int, ...]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merges neighbours, best rank first and leftmost among equals."""
@@ -96,13 +101,42 @@ class StreamingEncoder:
                     best, at = rank, i
             if at < 0:
                 return parts
+            if len(parts) == 2:
+                self.halves[text] = parts[:]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def can_follow(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` ends with these two pieces."""
         if len(self.follows) >= MEMORY:
             self.follows.clear()
-        known = self.follows[left, right] = self.merged(left + right) == [left, right]
+        known = self.follows[left, right] = not self.merge_across(left, right)
+        return known
+
+    def merge_across(self, left: str, right: str) -> bool:
+        """Whether some merge would have joined the two pieces' neighbouring parts before both were made.
+
+        Takes the pieces apart in the reverse order of merging.
+        """
+        rank, halves, latest = self.rank, self.halves, -math.inf
+        while True:
+            if rank.get(left + right, -math.inf) > latest:
+                return True
+            made_left = rank[left] if len(left) > 1 else math.inf
+            made_right = rank[right] if len(right) > 1 else math.inf
+            if made_left < made_right:
+                latest, left = made_left, halves[left][1]
+            elif made_right < math.inf:
+                # Among equals the leftmost is merged first, so here the one across.
+                latest, right = math.nextafter(made_right, -math.inf), halves[right][0]
+            else:
+                return False
+
+    def sizes_at(self, tail: str) -> tuple[int, ...]:
+        """Lengths, longest first, of the pieces that may end where the text ends in these (up to four) characters."""
+        if len(self.sizes) >= MEMORY:
+            self.sizes.clear()
+        short = (n for n in (3, 2) if n <= len(tail) and tail[-n:] in self.ends)
+        known = self.sizes[tail] = (*self.long_sizes.get(tail, ()), *short)
         return known
 
     def piece_ids(self, piece: str) -> list[int]:
@@ -128,7 +162,9 @@ class StreamingEncoder:
         sizes, ends, follows = self.sizes, self.ends, self.follows
         for end in range(start + len(last), stop + 1):
             found = text[end - 1]
-            for size in sizes.get(text[end - 4:end], (3, 2)) if end > 4 else (4, 3, 2):
+            tail = text[end - 4 if end > 4 else 0:end]
+            possible = sizes.get(tail)
+            for size in self.sizes_at(tail) if possible is None else possible:
                 if size <= end - start and (piece := text[end - size:end]) in ends:
                     before = last[-size]
                     if not before or follows.get((before, piece)) or (
@@ -160,7 +196,10 @@ class StreamingEncoder:
         return (self.path(last, cut), last[cut:]) if cut else ([], last)
 
     def ids_of(self, pieces: list[str]) -> list[int]:
-        ids = []
+        try:
+            return [*map(self.ids.__getitem__, pieces)]
+        except KeyError:  # characters that the vocabulary lacks
+            ids = []
         for piece in pieces:
             known = self.ids.get(piece)
             if known is None:
@@ -179,7 +218,11 @@ class StreamingEncoder:
             if len(text) > 2 * self.longest:
                 yield self.encode(text)
                 continue
-            same = len(os.path.commonprefix((previous, text)))
+            same = 0
+            for old, new in zip(previous, text):
+                if old != new:
+                    break
+                same += 1
             del last[same + 1:]
             self.extend(text, 0, last, len(text))
             previous = text
@@ -193,11 +236,24 @@ class WordMemory(dict):
         super().__init__()
         self.encoder, self.normalise = encoder, normalise
 
+    def normalised(self, words: list[str]) -> Iterator[tuple[str, str]]:
+        """Pairs of a normalised word and the word; plain ones are normalised together, as no rule reaches across a space."""
+        plain, others = [], []
+        for word in words:
+            (plain if word.isascii() and word.isprintable() and word and " " not in word else others).append(word)
+        together = self.normalise(" ".join(plain)).split(SPACE)[1:]
+        if len(together) == len(plain):
+            yield from zip([SPACE + word for word in together], plain)
+        else:
+            others += plain
+        for word in others:
+            yield self.normalise(word) if word else SPACE, word
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) >= MEMORY:
             self.clear()
         words = [marked_words(text) for text in texts]
-        missing = sorted((self.normalise(w) if w else SPACE, w) for w in {w for ws in words for w in ws if w not in self})
+        missing = sorted(self.normalised([w for w in set().union(*words) if w not in self]))
         for (_, word), ids in zip(missing, self.encoder.encode_sorted(m for m, _ in missing), strict=True):
             self[word] = array("i", ids).tobytes()
         encoded = [b"".join(map(self.__getitem__, ws)) for ws in words]
@@ -230,6 +286,25 @@ def encode(spark: SparkSession, text, model_path: str | None = None):
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def joined_pieces(lists: pa.ListArray, table: pa.BinaryArray) -> pa.StringArray:
+    """The text of each list of piece ids; ``table`` has the bytes of every id, then an empty entry for all others."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    pieces = table.take(pa.array(np.where((ids < 0) | (ids >= len(table)), len(table) - 1, ids)))
+    ends = np.frombuffer(pieces.buffers()[1], np.int32)[:len(pieces) + 1]
+    offsets = ends[np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))]
+    data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)[:offsets[-1]]
+    # The model puts a space before every text.
+    spaced = (offsets[:-1] < offsets[1:]) & (np.append(data, np.uint8(0))[offsets[:-1]] == ord(" "))
+    data = np.delete(data, offsets[:-1][spaced])
+    offsets = (offsets - np.append(0, np.cumsum(spaced))).astype(np.int32)
+    raw = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    try:
+        texts = raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([text.decode("utf-8", "replace") for text in raw.to_pylist()], pa.string())
+    return pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.string())) if lists.null_count else texts
+
+
 def decode(spark: SparkSession, ids, model_path: str | None = None):
     """A column of the texts that a column of piece id lists stands for; NULL gives NULL.
 
@@ -249,22 +324,10 @@ def decode(spark: SparkSession, ids, model_path: str | None = None):
                 else b"" if sp.is_control(i)
                 else piece.replace(SPACE, " ").encode()
             )
+        table = pa.array([*table.values(), b""], pa.binary())
         for lists in batches:
-            values = lists.flatten().to_numpy(zero_copy_only=False)
-            out, at = [], 0
-            for size in lists.value_lengths().to_pylist():
-                if size is None:
-                    out.append(None)
-                    continue
-                part = values[at:at + size].tolist()
-                at += size
-                try:
-                    raw = b"".join(map(table.__getitem__, part))
-                except KeyError:
-                    raw = b"".join(table.get(i, b"") for i in part)
-                text = raw.decode("utf-8", "replace")
-                out.append(text[1:] if text.startswith(" ") else text)
-            yield pa.array(out, pa.string())
+            texts = [joined_pieces(lists.slice(start, RUN), table) for start in range(0, len(lists), RUN)]
+            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
