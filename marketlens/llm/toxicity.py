@@ -29,10 +29,8 @@ from marketlens.llm.calibration import best_threshold
 from marketlens.llm.words import ALPHANUMERIC, HashFilter, Words, mix, read, release_memory, row_key, without
 from marketlens.session import materialize
 
-#: Most words of an expression, and in how many surroundings toxic texts must hold it at least.
+#: Most words of an expression, and in how many surroundings toxic texts must hold it at least, however many they are.
 ORDER, LEAST_PLACES = 3, 6
-#: Beyond so many toxic texts, that number grows with the square root of theirs, as chance finds do.
-FEW_TEXTS = 1_000
 #: The surroundings of an expression are the two words this far before it.
 AWAY = 8
 DISCOUNT = 0.75
@@ -44,6 +42,8 @@ HALF = WINDOW // 2
 LEAST_WEIGHT = 0.5
 #: Evidence is binned to this width to find the threshold.
 BIN = 0.02
+#: Rows of counts that a task adds up at once, at 48 bytes each.
+HELD_COUNTS = 1_000_000
 #: Most expressions that are sent to all workers, at 16 bytes each.
 MOST_SENT = 1_000_000
 
@@ -90,7 +90,6 @@ def surroundings(words: Words) -> np.ndarray:
 
 def frequent_expressions(toxic: DataFrame) -> DataFrame:
     """Expressions that stand in enough different surroundings of the texts: hash."""
-    least = LEAST_PLACES * max(toxic.count() / FEW_TEXTS, 1) ** 0.5
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +104,28 @@ def frequent_expressions(toxic: DataFrame) -> DataFrame:
         release_memory()
 
     places = toxic.select("text").mapInArrow(find, "hash long, place long").distinct()
-    return places.groupBy("hash").count().where(F.col("count") >= least).select("hash")
+    return places.groupBy("hash").count().where(F.col("count") >= LEAST_PLACES).select("hash")
+
+
+def added_up(counts: Iterator[pa.RecordBatch], most: int = HELD_COUNTS) -> Iterator[pa.RecordBatch]:
+    """Adds up the counts of equal expressions, as far as ``most`` rows of them reach."""
+    held, size = [], 0
+
+    def total() -> pa.Table:
+        sums = pa.Table.from_batches(held).group_by(["hash", "size", "head", "tail"]).aggregate([("toxic", "sum"), ("ordinary", "sum")])
+        return sums.rename_columns(["hash", "size", "head", "tail", "toxic", "ordinary"])
+
+    for batch in counts:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= most:
+            sums = total()
+            held, size = sums.to_batches(), sums.num_rows
+            if size > most // 2:  # too many different ones to go on with
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from total().to_batches()
 
 
 def count_texts(labelled: DataFrame, known: HashFilter) -> DataFrame:
@@ -143,13 +163,16 @@ def count_texts(labelled: DataFrame, known: HashFilter) -> DataFrame:
             )
             shorter = np.append(hashes, np.uint64(0))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_toxic, done = batch.column(1).to_numpy(zero_copy_only=False) == 1, 0
             for words in word_runs(batch.column(0)):
                 texts = len(words.bounds) - 1
                 yield from rows(words, is_toxic[done:done + texts])
                 done += texts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from added_up(in_batches(batches))
         release_memory()
 
     counts = labelled.select("text", "toxic").mapInArrow(count, ", ".join(f"{n} long" for n in names))
@@ -217,8 +240,9 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     learned = rows.where("not apart")
     frequent = materialize(frequent_expressions(learned.where("toxic = 1")), "frequent_expressions")
     counts = count_texts(learned, HashFilter(frequent, "hash"))
-    # The filter lets a few others through.
-    counts = materialize(counts.where("size = 0").unionByName(counts.where("size > 0").join(frequent, "hash", "left_semi")), "expression_counts")
+    # The filter lets a few others through. The row of size 0 has the hash 0.
+    listed = frequent.unionByName(labelled.sparkSession.range(1).select(F.col("id").alias("hash")))
+    counts = materialize(counts.join(listed, "hash", "left_semi"), "expression_counts")
     telling = likelihoods(counts).where(F.abs("weight") >= LEAST_WEIGHT).select("hash", "weight")
     telling = materialize(telling, "telling_expressions")
     model = ToxicityModel(telling, HashFilter(telling, "hash"), small_table(telling))

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,33 @@ def test_copies_of_one_toxic_text_teach_nothing(spark):
     assert frequent.count() == 0
 
 
+@pytest.mark.parametrize("others", [10, 1_500])
+def test_an_expression_is_learned_however_many_toxic_texts_there_are(spark, others):
+    apart = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(others + toxicity.LEAST_PLACES)]
+    insulting = [f"{text} blockhead" for text in apart[:toxicity.LEAST_PLACES]]  # a made-up insult
+    toxic = labelled(spark, [(text, 1) for text in [*insulting, *apart[toxicity.LEAST_PLACES:]]])
+    assert toxicity.frequent_expressions(toxic).count() == 1
+
+
+def test_counts_are_added_up_in_parts_of_any_size():
+    pick = random.Random(6)
+    names = ["hash", "size", "head", "tail", "toxic", "ordinary"]
+    rows = [(h := pick.randrange(50), 1, h + 1, h + 2, pick.randrange(3), pick.randrange(3)) for _ in range(600)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows[i:i + 40]]) for i in range(0, 600, 40)]
+
+    def sums(found):
+        total = Counter()
+        for *key, toxic, ordinary in found:
+            total[*key, "toxic"] += toxic
+            total[*key, "ordinary"] += ordinary
+        return total
+
+    for most, parts in ((10, 600), (70, 600), (10_000, 50)):
+        got = [tuple(r[n] for n in names) for batch in toxicity.added_up(iter(batches), most) for r in batch.to_pylist()]
+        assert sums(got) == sums(rows) and len(got) <= parts
+    assert list(toxicity.added_up(iter([]))) == []
+
+
 def test_toxic_documents_go_with_all_their_rows(spark):
     insulting = [(i, " ".join([*words(i, 30), "blockhead", *words(i + 500, 9)])) for i in range(100)]  # a made-up insult
     clean = [(1_000 + i, " ".join(words(2_000 + i, 40))) for i in range(300)]
