@@ -60,6 +60,17 @@ def marked_words(text: str) -> list[str]:
     return text.split(" ")
 
 
+def shared_starts(texts: list[str], most: int) -> list[int]:
+    """How many characters, up to ``most``, each text has in common with the one before."""
+    if not texts:
+        return []
+    letters = np.array(["", *texts], f"U{most}").view(np.uint32).reshape(-1, most)
+    differ = letters[1:] != letters[:-1]
+    same = np.where(differ.any(axis=1), differ.argmax(axis=1), most)
+    lengths = np.fromiter(map(len, ["", *texts]), np.int64)
+    return np.minimum(same, np.minimum(lengths[1:], lengths[:-1])).tolist()
+
+
 class StreamingEncoder:
     """Encodes with a byte-pair piece vocabulary; see the module's docstring."""
 
@@ -80,9 +91,10 @@ class StreamingEncoder:
         self.longest = max(map(len, self.rank))
         #: The two parts of which merging makes a piece.
         self.halves: dict[str, list[str]] = {}
+        #: For each piece of several characters, whether it can follow the pieces met before it so far.
         # A piece that merging does not produce from its own characters never occurs.
-        self.ends = {p for p in self.rank if len(p) > 1 and self.merged(p) == [p]}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.ends: dict[str, dict[str, bool]] = {p: {"": True} for p in self.rank if len(p) > 1 and self.merged(p) == [p]}
+        self.pairs = 0
         #: By the last four characters: lengths of the longer pieces that end in them.
         self.long_sizes: dict[str, tuple[int, ...]] = {}
         for size in range(4, self.longest + 1):
@@ -107,10 +119,16 @@ class StreamingEncoder:
 
     def can_follow(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` ends with these two pieces."""
-        if len(self.follows) >= MEMORY:
-            self.follows.clear()
-        known = self.follows[left, right] = not self.merge_across(left, right)
-        return known
+        if self.pairs >= MEMORY:
+            for known in self.ends.values():
+                known.clear()
+                known[""] = True
+            self.pairs = 0
+        found = not self.merge_across(left, right)
+        if right in self.ends:
+            self.ends[right][left] = found
+            self.pairs += 1
+        return found
 
     def merge_across(self, left: str, right: str) -> bool:
         """Whether some merge would have joined the two pieces' neighbouring parts before both were made.
@@ -159,17 +177,15 @@ class StreamingEncoder:
 
     def extend(self, text: str, start: int, last: list[str], stop: int) -> None:
         """Follows the text up to ``stop``, one backpointer for each boundary."""
-        sizes, ends, follows = self.sizes, self.ends, self.follows
+        sizes, ends = self.sizes, self.ends
         for end in range(start + len(last), stop + 1):
             found = text[end - 1]
             tail = text[end - 4 if end > 4 else 0:end]
             possible = sizes.get(tail)
             for size in self.sizes_at(tail) if possible is None else possible:
-                if size <= end - start and (piece := text[end - size:end]) in ends:
-                    before = last[-size]
-                    if not before or follows.get((before, piece)) or (
-                        (before, piece) not in follows and self.can_follow(before, piece)
-                    ):
+                if size <= end - start and (follows := ends.get(piece := text[end - size:end])):
+                    possible = follows.get(before := last[-size])
+                    if possible or possible is None and self.can_follow(before, piece):
                         found = piece
                         break
             last.append(found)
@@ -211,50 +227,61 @@ class StreamingEncoder:
     def encode(self, normalised: str) -> list[int]:
         return [i for run in self.pieces(normalised) for i in self.ids_of(run)]
 
-    def encode_sorted(self, texts: Iterable[str]) -> Iterator[list[int]]:
+    def encode_sorted(self, texts: list[str]) -> Iterator[list[int]]:
         """Encodes sorted texts; what a text has in common with the one before is not read again."""
-        previous, last = "", [""]
-        for text in texts:
-            if len(text) > 2 * self.longest:
+        most, last = 2 * self.longest, [""]
+        for text, same in zip(texts, shared_starts(texts, most)):
+            if len(text) > most:
+                last = [""]
                 yield self.encode(text)
                 continue
-            same = 0
-            for old, new in zip(previous, text):
-                if old != new:
-                    break
-                same += 1
             del last[same + 1:]
             self.extend(text, 0, last, len(text))
-            previous = text
             yield self.ids_of(self.path(last, len(text)))
 
 
 class WordMemory(dict):
-    """Ids (as 32-bit integers in bytes) of words met before; emptied at ``MEMORY`` words."""
+    """Ids (as 32-bit integers in bytes) of words met before; at ``MEMORY`` words, those not met again are forgotten."""
 
     def __init__(self, encoder: StreamingEncoder, normalise: Callable[[str], str]):
         super().__init__()
         self.encoder, self.normalise = encoder, normalise
+        self.again: set[str] = set()
 
-    def normalised(self, words: list[str]) -> Iterator[tuple[str, str]]:
+    def normalised(self, words: Iterable[str]) -> Iterator[tuple[str, str]]:
         """Pairs of a normalised word and the word; plain ones are normalised together, as no rule reaches across a space."""
         plain, others = [], []
         for word in words:
-            (plain if word.isascii() and word.isprintable() and word and " " not in word else others).append(word)
-        together = self.normalise(" ".join(plain)).split(SPACE)[1:]
-        if len(together) == len(plain):
-            yield from zip([SPACE + word for word in together], plain)
-        else:
-            others += plain
+            together = word.isprintable() and word and " " not in word and (word[0].isascii() or word[0].isalpha())
+            (plain if together else others).append(word)
+        yield from self.normalised_together(plain)
         for word in others:
             yield self.normalise(word) if word else SPACE, word
 
+    def normalised_together(self, words: list[str]) -> Iterator[tuple[str, str]]:
+        if len(words) < 2:
+            yield from ((self.normalise(word), word) for word in words)
+            return
+        found = self.normalise(" ".join(words)).split(SPACE)[1:]
+        if len(found) == len(words):
+            yield from zip([SPACE + word for word in found], words)
+        else:  # some character stands for several words
+            half = len(words) // 2
+            yield from self.normalised_together(words[:half])
+            yield from self.normalised_together(words[half:])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) >= MEMORY:
+            kept = {word: self[word] for word in self.again} if len(self.again) < MEMORY // 2 else {}
             self.clear()
+            self.update(kept)
+            self.again.clear()
         words = [marked_words(text) for text in texts]
-        missing = sorted(self.normalised([w for w in set().union(*words) if w not in self]))
-        for (_, word), ids in zip(missing, self.encoder.encode_sorted(m for m, _ in missing), strict=True):
+        different = set().union(*words)
+        known = different & self.keys()
+        self.again |= known
+        missing = sorted(self.normalised(different - known))
+        for (_, word), ids in zip(missing, self.encoder.encode_sorted([m for m, _ in missing]), strict=True):
             self[word] = array("i", ids).tobytes()
         encoded = [b"".join(map(self.__getitem__, ws)) for ws in words]
         for _, word in missing:
