@@ -7,9 +7,10 @@ neither class. A text's evidence is the highest mean log-likelihood ratio of any
 few words in a row: it finds single insults as well as phrases of ordinary words,
 and does not fade in long texts.
 
-Only expressions that toxic texts hold in several different surroundings are
-learned, so copies of one text teach nothing. Their counts and ratios are
-tables that grow with the labelled texts. While the table of ratios is small, it
+Both models hold all expressions of the labelled texts. How much an expression
+adds to a score depends on how certain it is that the classes differ in it, so
+rare ones say little, and copies of one text no more than the text itself.
+Counts and ratios are tables that grow with the labelled texts. While the table of ratios is small, it
 is sent to all workers; a larger one is joined to the texts' words, of which a
 filter of fixed size lets few others through. Both ways give the same scores.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ from marketlens.llm.calibration import best_threshold
 from marketlens.llm.words import ALPHANUMERIC, HashFilter, Words, mix, read, release_memory, row_key, without
 from marketlens.session import materialize
 
-#: Most words of an expression, and in how many surroundings toxic texts must hold it at least, however many they are.
-ORDER, LEAST_PLACES = 3, 6
+#: Most words of an expression.
+ORDER = 3
+#: Log of the odds against an expression being used differently by the classes, before any text is seen.
+DOUBT = 10.0
 #: The surroundings of an expression are the two words this far before it.
 AWAY = 8
 DISCOUNT = 0.75
@@ -42,8 +46,10 @@ HALF = WINDOW // 2
 LEAST_WEIGHT = 0.5
 #: Evidence is binned to this width to find the threshold.
 BIN = 0.02
-#: Rows of counts that a task adds up at once, at 48 bytes each.
+#: Rows of counts that a task adds up at once, at 64 bytes each.
 HELD_COUNTS = 1_000_000
+#: Hashes that a task counts at once.
+HELD_SEQUENCES = 4_000_000
 #: Most expressions that are sent to all workers, at 16 bytes each.
 MOST_SENT = 1_000_000
 
@@ -88,8 +94,86 @@ def surroundings(words: Words) -> np.ndarray:
     return np.where(before >= low, pairs[np.maximum(before, 0)], np.where(after + 1 < high, pairs[np.minimum(after, len(own) - 1)], whole))
 
 
-def frequent_expressions(toxic: DataFrame) -> DataFrame:
-    """Expressions that stand in enough different surroundings of the texts: hash."""
+def once_a_text(hashes: np.ndarray, at: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Of the starts ``at``, one for each different expression of each text."""
+    return at[np.unique(mix(hashes[at] + own[at].astype(np.uint64) * _ODD), return_index=True)[1]]
+
+
+def packed(hashes: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+    """How often each hash stands in either class. Hashes are cut to 48 bits; those with equal first 16 share a row."""
+    found, kind = np.unique(hashes >> np.uint64(16), return_inverse=True)
+    n = np.bincount(kind, minlength=len(found))
+    n_toxic = np.bincount(kind, toxic, len(found)).astype(np.int32)
+    part = (found >> np.uint64(32)).astype(np.int32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    offsets = pa.array(np.append(first, len(part)), pa.int32())
+    columns = found.astype(np.uint32).view(np.int32), n_toxic, n.astype(np.int32) - n_toxic
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), *lists], names=["part", "rest", "toxic", "ordinary"])
+
+
+def count_size(labelled: DataFrame, size: int, shorter: HashFilter | None) -> DataFrame:
+    """How many texts of each class hold each expression of ``size`` words: hash (its first 48 bits), toxic, ordinary.
+
+    Expressions whose head or tail is not in ``shorter`` are left out.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(shorter)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            is_toxic, done = batch.column(1).to_numpy(zero_copy_only=False) == 1, 0
+            for words in word_runs(batch.column(0)):
+                own = owners(words)
+                hashes, inside = words.sequences(size)
+                at = np.flatnonzero(inside)
+                if shared.value:
+                    listed = shared.value.may_hold(words.sequences(size - 1)[0])
+                    at = at[listed[at] & listed[at + 1]]
+                at = once_a_text(hashes, at, own)
+                held.append((hashes[at], is_toxic[done + own[at]]))
+                done, rows = done + len(words.bounds) - 1, rows + len(at)
+                if rows >= HELD_SEQUENCES:
+                    yield packed(*map(np.concatenate, zip(*held)))
+                    held, rows = [], 0
+        if rows:
+            yield packed(*map(np.concatenate, zip(*held)))
+        release_memory()
+
+    rows = labelled.select("text", "toxic").mapInArrow(find, "part int, rest array<int>, toxic array<int>, ordinary array<int>")
+    hashed = F.shiftleft(F.col("part").cast("long"), 48).bitwiseOR(F.shiftleft(F.col("rest").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)), 16))
+    return (
+        rows.repartition("part").select("part", F.inline(F.arrays_zip("rest", "toxic", "ordinary")))
+        .groupBy("part", "rest").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .select(hashed.alias("hash"), "toxic", "ordinary")
+    )
+
+
+def lasting_expressions(labelled: DataFrame) -> DataFrame:
+    """The expressions whose counts the models need one by one: hash (its first 48 bits).
+
+    Those are all that stand in several toxic texts, or in so many ordinary ones
+    that their scaled count exceeds the discount. Of any other, the discount
+    leaves the same in each class, so :func:`likelihoods` takes them together.
+    An expression is in no more texts than its head and its tail, so longer
+    ones are built on those that are listed.
+    """
+    lasting, shorter, scale = [], None, None
+    for size in range(1, ORDER + 1):
+        counts = count_size(labelled, size, shorter)
+        if scale is None:
+            counts = materialize(counts, "word_counts")
+            sums = counts.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).first()
+            scale = max(sums.toxic or 0, 1) / max(sums.ordinary or 0, 1)
+        found = counts.where((F.col("toxic") > 1) | (F.col("ordinary") * scale > DISCOUNT)).select("hash")
+        lasting.append(materialize(found, "lasting_expressions"))
+        shorter = HashFilter(lasting[-1], "hash")
+    return reduce(DataFrame.unionByName, lasting)
+
+
+def different_places(toxic: DataFrame, known: HashFilter) -> DataFrame:
+    """In how many different surroundings the texts hold the expressions that ``known`` lets through: hash, places."""
+    shared = toxic.sparkSession.sparkContext.broadcast(known)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,14 +181,15 @@ def frequent_expressions(toxic: DataFrame) -> DataFrame:
                 places = surroundings(words) if len(words.hashes) else words.hashes
                 for size in range(1, ORDER + 1):
                     hashes, inside = words.sequences(size)
+                    at = np.flatnonzero(inside)
+                    at = at[shared.value.may_hold(hashes[at])]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[inside].view(np.int64)), pa.array(places[:len(hashes)][inside].view(np.int64))],
-                        names=["hash", "place"],
+                        [pa.array(hashes[at].view(np.int64)), pa.array(places[at].view(np.int64))], names=["hash", "place"]
                     )
         release_memory()
 
     places = toxic.select("text").mapInArrow(find, "hash long, place long").distinct()
-    return places.groupBy("hash").count().where(F.col("count") >= LEAST_PLACES).select("hash")
+    return places.groupBy("hash").agg(F.count("*").alias("places"))
 
 
 def added_up(counts: Iterator[pa.RecordBatch], most: int = HELD_COUNTS) -> Iterator[pa.RecordBatch]:
@@ -112,8 +197,8 @@ def added_up(counts: Iterator[pa.RecordBatch], most: int = HELD_COUNTS) -> Itera
     held, size = [], 0
 
     def total() -> pa.Table:
-        sums = pa.Table.from_batches(held).group_by(["hash", "size", "head", "tail"]).aggregate([("toxic", "sum"), ("ordinary", "sum")])
-        return sums.rename_columns(["hash", "size", "head", "tail", "toxic", "ordinary"])
+        keys, names = held[0].schema.names[:4], held[0].schema.names
+        return pa.Table.from_batches(held).group_by(keys).aggregate([(n, "sum") for n in names[4:]]).rename_columns(names)
 
     for batch in counts:
         held.append(batch)
@@ -129,39 +214,45 @@ def added_up(counts: Iterator[pa.RecordBatch], most: int = HELD_COUNTS) -> Itera
 
 
 def count_texts(labelled: DataFrame, known: HashFilter) -> DataFrame:
-    """How many texts of each class hold an expression: hash, size, head, tail, toxic, ordinary.
+    """How many texts of each class hold an expression: hash, size, head, tail, toxic, ordinary, next_toxic, next_ordinary.
 
     ``head`` is the expression without its last word, ``tail`` without its
-    first. ``known`` says which expressions to count. The row of size 0 counts
-    all different words of all texts.
+    first. The last two columns count the different words that follow it in
+    each text. ``known`` says which expressions to count. The row of size 0
+    counts all different words of all texts.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(known)
-    names = ["hash", "size", "head", "tail", "toxic", "ordinary"]
+    names = ["hash", "size", "head", "tail", "toxic", "ordinary", "next_toxic", "next_ordinary"]
 
     def rows(words: Words, is_toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
         own = owners(words)
         shorter = np.zeros(len(own) + 1, np.uint64)
+        hashes, inside = words.sequences(1)
+        at = once_a_text(hashes, np.flatnonzero(inside), own)
+        n = int(is_toxic[own[at]].sum())
+        yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in (0, 0, 0, 0, n, len(at) - n, 0, 0)], names=names)
+        listed = shared.value.may_hold(hashes)
         for size in range(1, ORDER + 1):
-            hashes, inside = words.sequences(size)
-            at = np.flatnonzero(inside)
-            if size > 1:
-                at = at[shared.value.may_hold(hashes[at])]
-            at = at[np.unique(mix(hashes[at] + own[at].astype(np.uint64) * _ODD), return_index=True)[1]]  # once a text
-            if size == 1:
-                n = int(is_toxic[own[at]].sum())
-                yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in (0, 0, 0, 0, n, len(at) - n)], names=names)
-                at = at[shared.value.may_hold(hashes[at])]
+            longer, following = hashes, at[:0]
+            if size < ORDER:
+                longer, inside = words.sequences(size + 1)
+                following = once_a_text(longer, np.flatnonzero(inside), own)
+            at = at[listed[at]]
             found, first, kind = np.unique(hashes[at], return_index=True, return_inverse=True)
-            toxic = np.bincount(kind, is_toxic[own[at]], len(found)).astype(np.int64)
+            counts = by_class(kind, is_toxic[own[at]], len(found))
+            heads = following[listed[following]]
+            counts += by_class(np.searchsorted(found, hashes[heads]), is_toxic[own[heads]], len(found))
             start = at[first]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(found.view(np.int64)), pa.array(np.full(len(found), size)), pa.array(shorter[start].view(np.int64)),
-                    pa.array(shorter[start + 1].view(np.int64)), pa.array(toxic), pa.array(np.bincount(kind, minlength=len(found)) - toxic),
-                ],
-                names=names,
-            )
+            columns = found.view(np.int64), np.full(len(found), size), shorter[start].view(np.int64), shorter[start + 1].view(np.int64), *counts
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
             shorter = np.append(hashes, np.uint64(0))
+            hashes, at = longer, following
+            if size < ORDER:
+                listed = shared.value.may_hold(hashes) & listed[:-1] & listed[1:]
+
+    def by_class(kind: np.ndarray, toxic: np.ndarray, kinds: int) -> list[np.ndarray]:
+        n = np.bincount(kind, toxic, kinds).astype(np.int64)
+        return [n, np.bincount(kind, minlength=kinds) - n]
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,56 +267,94 @@ def count_texts(labelled: DataFrame, known: HashFilter) -> DataFrame:
         release_memory()
 
     counts = labelled.select("text", "toxic").mapInArrow(count, ", ".join(f"{n} long" for n in names))
-    return counts.groupBy("hash", "size", "head", "tail").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    return counts.groupBy(*names[:4]).agg(*(F.sum(n).alias(n) for n in names[4:]))
 
 
 def likelihoods(counts: DataFrame) -> DataFrame:
-    """Kneser-Ney likelihoods of the last word of every expression in both classes: hash, p_toxic, p_ordinary, weight.
+    """Kneser-Ney likelihoods of the last word of every expression in both classes: hash, p_toxic, p_ordinary, weight, and the counts.
 
     ``counts`` has the columns of :func:`count_texts`. Counts of ordinary texts
     are scaled to the size of the toxic ones, so that both classes are
     discounted alike. ``weight`` is what the expression adds to the log-ratio
-    of its ``tail``. Expressions whose head or tail is not listed are left out.
+    of its ``tail``. Expressions that ``counts`` does not list (see
+    :func:`lasting_expressions`) take their part in the totals: they stand in one
+    toxic text at most, and the discount leaves nothing of their ordinary count.
     """
     sums = counts.where("size = 0").first()
     every = max(sums.toxic, 1) if sums else 1
     scale = every / max(sums.ordinary, 1) if sums else 1.0
     n = {"toxic": F.col("toxic").cast("double"), "ordinary": F.col("ordinary") * scale}
+    following = {"toxic": F.col("next_toxic").cast("double"), "ordinary": F.col("next_ordinary") * scale}
+    texts = "toxic", "ordinary", "next_toxic", "next_ordinary"
     kinds = tuple(n)
+    unlisted = {"toxic": 1 - DISCOUNT, "ordinary": 0.0}  # what the discount leaves of each
 
     def kept(kind: str) -> Column:
         return F.greatest(n[kind] - DISCOUNT, F.lit(0.0))
 
     words = counts.where("size = 1")
-    discounts = words.agg(*(F.coalesce(F.sum(n[k] - kept(k)), F.lit(0.0)).alias(k) for k in kinds)).first()
+    discounts = words.agg(
+        *(F.coalesce(every - F.sum(kept(k)) - (every - F.sum(n[k])) * unlisted[k], F.lit(0.0)).alias(k) for k in kinds)
+    ).first()
     share = (F.col("toxic") + F.col("ordinary")) / (every + (sums.ordinary if sums else 0))
     level = words.select(
-        "hash", "toxic", "ordinary", *((kept(k) / every + (discounts[k] + DISCOUNT) / every * share).alias(f"p_{k}") for k in kinds)
+        "hash", *texts, *((kept(k) / every + (discounts[k] + DISCOUNT) / every * share).alias(f"p_{k}") for k in kinds)
     ).withColumn("weight", F.log(F.col("p_toxic") / F.col("p_ordinary")))
     levels = [materialize(level, "word_likelihoods")]
     for size in range(2, ORDER + 1):
         runs, shorter = counts.where(F.col("size") == size), levels[-1]
+        totals = [F.greatest(n[k], following[k]).alias(f"total_{k}") for k in kinds] + [following[k].alias(f"after_{k}") for k in kinds]
         heads = (
-            runs.groupBy("head").agg(*(F.sum(n[k]).alias(f"next_{k}") for k in kinds), *(F.sum(kept(k)).alias(f"kept_{k}") for k in kinds))
-            .join(shorter.select(F.col("hash").alias("head"), *(n[k].alias(f"own_{k}") for k in kinds)), "head")
+            runs.groupBy("head").agg(*(F.sum(kept(k) - n[k] * unlisted[k]).alias(f"kept_{k}") for k in kinds))
+            # A text may go on after the head in several ways, so these can outnumber the texts with the head.
+            .join(shorter.select(F.col("hash").alias("head"), *totals), "head")
         )
         tails = shorter.select(F.col("hash").alias("tail"), *(F.col(f"p_{k}").alias(f"tail_{k}") for k in kinds))
 
         def likelihood(kind: str) -> Column:
-            # A text may go on after the head in several ways, so these can outnumber the texts with the head.
-            total = F.greatest(f"own_{kind}", f"next_{kind}")
-            seen = kept(kind) / total + (1 - F.col(f"kept_{kind}") / total) * F.col(f"tail_{kind}")
+            total = F.col(f"total_{kind}")
+            seen = kept(kind) / total + (1 - (F.col(f"kept_{kind}") + F.col(f"after_{kind}") * unlisted[kind]) / total) * F.col(f"tail_{kind}")
             return F.when(total > 0, seen).otherwise(F.col(f"tail_{kind}"))
 
         level = runs.join(heads, "head").join(tails, "tail").select(
-            "hash", "toxic", "ordinary", *(likelihood(k).alias(f"p_{k}") for k in kinds), "tail_toxic", "tail_ordinary"
+            "hash", *texts, *(likelihood(k).alias(f"p_{k}") for k in kinds), "tail_toxic", "tail_ordinary"
         )
         change = F.log(F.col("p_toxic") / F.col("p_ordinary")) - F.log(F.col("tail_toxic") / F.col("tail_ordinary"))
         levels.append(materialize(level.withColumn("weight", change).drop("tail_toxic", "tail_ordinary"), "word_likelihoods"))
     every_level = levels[0]
     for level in levels[1:]:
         every_level = every_level.unionByName(level)
-    return every_level.select("hash", "p_toxic", "p_ordinary", "weight")
+    return every_level.select("hash", "p_toxic", "p_ordinary", "weight", "toxic", "ordinary")
+
+
+def certainty(toxic: Column, ordinary: Column, share: float) -> Column:
+    """How probable it is that the classes really differ in an expression, from how often each holds it.
+
+    ``share`` is the toxic part of all words, which chance alone would give.
+    """
+    n = toxic + ordinary
+    surprise = sum(F.when(k > 0, k * F.log(k / (n * part))).otherwise(0.0) for k, part in ((toxic, share), (ordinary, 1 - share)))
+    return 1 / (1 + F.exp(DOUBT - surprise))
+
+
+def telling_expressions(labelled: DataFrame) -> DataFrame:
+    """What each expression adds to the log-likelihood ratio, as far as it is certain: hash, weight."""
+    counts = materialize(count_texts(labelled, HashFilter(lasting_expressions(labelled), "hash")), "expression_counts")
+    sums = counts.where("size = 0").first()
+    share = sums.toxic / max(sums.toxic + sums.ordinary, 1) if sums else 0.0
+    if not 0 < share < 1:
+        return counts.select("hash", F.lit(0.0).alias("weight")).limit(0)
+
+    def telling(expressions: DataFrame, toxic: Column) -> DataFrame:
+        sure = F.col("weight") * certainty(toxic, F.col("ordinary"), share)
+        return expressions.withColumn("sure", sure).where(F.abs("sure") >= LEAST_WEIGHT)
+
+    likely = materialize(telling(likelihoods(counts), F.col("toxic")), "likely_expressions").drop("sure")
+    # Copies of one text say no more than the text itself.
+    places = different_places(labelled.where("toxic = 1"), HashFilter(likely, "hash"))
+    placed = likely.join(places, "hash", "left")
+    apart = F.when(F.col("weight") > 0, F.least("toxic", F.coalesce("places", F.lit(0)))).otherwise(F.col("toxic"))
+    return telling(placed, apart).select("hash", F.col("sure").alias("weight"))
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
@@ -238,13 +367,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
     rows = materialize(rows.select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("apart")), "labelled_texts")
     learned = rows.where("not apart")
-    frequent = materialize(frequent_expressions(learned.where("toxic = 1")), "frequent_expressions")
-    counts = count_texts(learned, HashFilter(frequent, "hash"))
-    # The filter lets a few others through. The row of size 0 has the hash 0.
-    listed = frequent.unionByName(labelled.sparkSession.range(1).select(F.col("id").alias("hash")))
-    counts = materialize(counts.join(listed, "hash", "left_semi"), "expression_counts")
-    telling = likelihoods(counts).where(F.abs("weight") >= LEAST_WEIGHT).select("hash", "weight")
-    telling = materialize(telling, "telling_expressions")
+    telling = materialize(telling_expressions(learned), "telling_expressions")
     model = ToxicityModel(telling, HashFilter(telling, "hash"), small_table(telling))
     bins = (
         with_evidence(rows.where("apart").select(F.lit(None).cast("long").alias("doc_id"), "text", "toxic"), model)

@@ -61,6 +61,24 @@ def test_likelihoods_equal_a_plain_version(spark):
     assert np.allclose(sorted(got), expected, atol=1e-9)
 
 
+def test_counts_taken_together_change_no_likelihood(spark):
+    """Only some expressions are counted one by one; theirs must be the likelihoods that counting all of them gives."""
+    pick = random.Random(5)
+    rows = [(" ".join(pick.choices("abcdefghijklmnopqrstuvwxyz", range(1, 27), k=pick.randrange(1, 20))), int(i % 5 == 0)) for i in range(300)]
+    table = labelled(spark, rows)
+    counts = toxicity.count_texts(table, HashFilter(toxicity.lasting_expressions(table), "hash"))
+    got = sorted((r.p_toxic, r.p_ordinary) for r in toxicity.likelihoods(counts).collect())
+    total, holding = [0, 0], [Counter(), Counter()]
+    for text, kind in rows:
+        run = text.split()
+        total[kind] += len(set(run))
+        holding[kind].update({tuple(run[i:i + n]) for n in (1, 2, 3) for i in range(len(run) - n + 1)})
+    want = plain_likelihoods(rows)
+    lasting = {e for e in want if holding[1][e] > 1 or holding[0][e] * total[1] / total[0] > toxicity.DISCOUNT}
+    assert 0 < sum(holding[1][e] == 0 for e in lasting) and len(lasting) < len(want) / 2
+    assert np.allclose(got, sorted(want[e] for e in lasting), atol=1e-9)
+
+
 def judged(spark, rows, held_out) -> tuple[int, int, int]:
     """Toxic held-out texts, how many of them are found, and false alarms."""
     model = toxicity.fit(labelled(spark, [(text, kind) for i, (text, kind) in enumerate(rows) if not held_out(i)]))
@@ -89,16 +107,15 @@ def test_phrases_of_ordinary_words_are_found(spark, separator):
 
 def test_copies_of_one_toxic_text_teach_nothing(spark):
     rows = [(" ".join(words(i, 40)), 0) for i in range(200)] + [(" ".join(words(999, 40)), 1)] * 50
-    frequent = toxicity.frequent_expressions(labelled(spark, rows).where("toxic = 1"))
-    assert frequent.count() == 0
+    assert toxicity.telling_expressions(labelled(spark, rows)).count() == 0
 
 
 @pytest.mark.parametrize("others", [10, 1_500])
 def test_an_expression_is_learned_however_many_toxic_texts_there_are(spark, others):
-    apart = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(others + toxicity.LEAST_PLACES)]
-    insulting = [f"{text} blockhead" for text in apart[:toxicity.LEAST_PLACES]]  # a made-up insult
-    toxic = labelled(spark, [(text, 1) for text in [*insulting, *apart[toxicity.LEAST_PLACES:]]])
-    assert toxicity.frequent_expressions(toxic).count() == 1
+    apart = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(10 * (others + 6))]
+    insulting = [f"{text} blockhead" for text in apart[:6]]  # a made-up insult
+    rows = [(text, int(i < others + 6)) for i, text in enumerate([*insulting, *apart[6:]])]
+    assert toxicity.telling_expressions(labelled(spark, rows)).count() == 1
 
 
 def test_counts_are_added_up_in_parts_of_any_size():
